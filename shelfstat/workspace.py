@@ -11,6 +11,7 @@ none is configured.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -34,3 +35,9 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A location under the shared folder, e.g. ``work_path(spark, "reports", "sales")``."""
     return "/".join([shared_root(spark), "shelfstat", *parts])
+
+
+def source_key(path: str) -> str:
+    """A short stable name for an input location, so that outputs and streaming
+    checkpoints of runs over different inputs never mix."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
