@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,11 +54,33 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+# Characters that Hive-style partition folder names write as %XX: the control
+# characters U+0001..U+001F, then " # % ' * / : = ? \ U+007F { [ ] ^.
+PATH_ESCAPED_CHARS = frozenset([chr(c) for c in range(0x01, 0x20)] + list('"#%\'*/:=?\\\x7f{[]^'))
+
+# Folder name of a null or empty partition value.
+DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(column: str, value: str | None) -> str:
+    """The ``column=value`` folder name a partitioned write gives ``value``."""
+    if value is None or value == "":
+        return f"{column}={DEFAULT_PARTITION_NAME}"
+    escaped = "".join(f"%{ord(ch):02X}" if ch in PATH_ESCAPED_CHARS else ch for ch in value)
+    return f"{column}={escaped}"
+
+
 def read_products_partition(
     spark: SparkSession, path: str, value: str, column: str = "category", schema: StructType = PRODUCT_SCHEMA
 ) -> DataFrame:
     """Rows of one partition of a partitioned product dataset.
 
-    The equality filter on the partition column is a partition filter: Spark
-    prunes the other subfolders and opens only the files of ``value``."""
-    return read_parquet(spark, path, schema).where(F.col(column) == F.lit(value))
+    Only the partition's own folder is listed and read (``basePath`` keeps the
+    partition column); the equality filter stays as a partition filter, so the
+    plan also shows the pruning.  A value without a folder has no rows."""
+    folder = f"{path.rstrip('/')}/{partition_folder(column, value)}"
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(folder)
+    except AnalysisException:  # no folder: the value does not occur
+        return spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames()).where(F.col(column) == F.lit(value))
