@@ -64,10 +64,14 @@ def _json_object_map(text: Column) -> Column:
     return F.when(t.startswith("{") & t.endswith("}"), parsed)
 
 
-def _field(entries: Column, name: str) -> Column:
-    """Raw text of the first entry whose key equals ``name`` ignoring case."""
-    hit = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name))
-    return F.get(hit, 0)["value"]
+def _field(obj: Column, name: str) -> Column:
+    """Raw text of the entry keyed ``name``, else of the first entry whose key
+    equals ``name`` ignoring case.
+
+    The exact-key lookup is a plain map access; the case-insensitive scan of
+    the entries only runs for the messages that spell the key differently."""
+    hit = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(name))
+    return F.coalesce(F.try_element_at(obj, F.lit(name)), F.get(hit, 0)["value"])
 
 
 def _missing(raw: Column) -> Column:
@@ -84,14 +88,18 @@ def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | N
     is null or NaN, or the value does not convert.
     """
     keep = keep or []
-    text = message_text(F.col(value_col))
-    obj = _json_object_map(text)
-    staged = df.select(*keep, text.alias("_text"), obj.alias("_obj"))
-    entries = F.map_entries(F.col("_obj"))
-    raw = {c: _field(entries, c) for c in PRODUCT_COLUMNS + ["timestamp"]}
+    # Each step is its own projection, so the text, the parsed object and
+    # every raw field are computed once per message rather than once per use.
+    texts = df.select(*keep, message_text(F.col(value_col)).alias("_text"))
+    parsed = texts.select(*keep, "_text", _json_object_map(F.col("_text")).alias("_obj"))
+    names = PRODUCT_COLUMNS + ["timestamp"]
+    raw = parsed.select(
+        *keep, "_text", "_obj", *[_field(F.col("_obj"), c).alias(f"_raw_{c}") for c in names]
+    )
 
     def clean(c: str) -> Column:
-        return F.when(~_missing(raw[c]), raw[c])
+        r = F.col(f"_raw_{c}")
+        return F.when(~_missing(r), r)
 
     out = [F.col(k) for k in keep]
     out += [clean(c).alias(c) for c in STRING_COLUMNS]
@@ -99,4 +107,4 @@ def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | N
     out += [whole_int_value(clean(c)).alias(c) for c in INT_COLUMNS]
     out.append(clean("timestamp").try_cast("timestamp_ntz").alias("timestamp"))
     out.append(F.when(F.col("_obj").isNull(), F.col("_text")).alias("_corrupt_record"))
-    return staged.select(*out)
+    return raw.select(*out)
