@@ -34,3 +34,43 @@ def rating_range_violations(df: DataFrame, low: float = 0.0, high: float = 5.0)
     r = F.col("rating")
     bad = r.isNotNull() & (F.isnan(r) | (r < F.lit(low)) | (r > F.lit(high)))
     return df.where(bad).select(*PRODUCT_COLUMNS)
+
+
+def category_key(c: str = "category"):
+    """A category compared loosely: lower case, no spaces around the ``|`` separators
+    and none at either end."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s*\|\s*", "|")))
+
+
+def category_spelling_variants(df: DataFrame) -> DataFrame:
+    """Category strings that differ only by case or spacing, which the reports
+    count as separate categories.
+
+    One row per loose key with more than one spelling: the spellings (sorted) and
+    how many rows each group holds.  A grouped aggregate by spelling first, then
+    by key, both with partial aggregation; only distinct spellings are collected."""
+    spellings = (
+        df.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("category_key", category_key())
+    )
+    return (
+        spellings.groupBy("category_key")
+        .agg(
+            F.array_sort(F.collect_list("category")).alias("spellings"),
+            F.sum("rows").cast("bigint").alias("rows"),
+        )
+        .where(F.size("spellings") > 1)
+    )
+
+
+def price_inconsistencies(df: DataFrame) -> DataFrame:
+    """Rows whose prices contradict each other: a selling price above the original
+    price, or a discount outside 0..100 percent.  ``issue`` names the first problem."""
+    dp, ap, pct = F.col("discounted_price"), F.col("actual_price"), F.col("discount_percentage")
+    issue = (
+        F.when(dp > ap, F.lit("price_above_original"))
+        .when((pct < 0) | (pct > 100), F.lit("discount_out_of_range"))
+    )
+    return df.select(*PRODUCT_COLUMNS, issue.alias("issue")).where(F.col("issue").isNotNull())

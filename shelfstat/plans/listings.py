@@ -66,6 +66,16 @@ def rating_range_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.rating_range_violations(read_listings(spark, root))
 
 
+def category_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Category strings of cleaned rows that differ only by case or spacing."""
+    return quality.category_spelling_variants(clean_products(spark, root))
+
+
+def price_inconsistencies(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows whose selling price, original price and discount disagree."""
+    return quality.price_inconsistencies(clean_products(spark, root))
+
+
 def write_clean_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cleaned rows as Parquet, replacing the folder, and read it back."""
     out = out or work_path(spark, "clean_listings")

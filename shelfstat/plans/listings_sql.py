@@ -106,3 +106,21 @@ HOT_CATEGORY_ROWS = f"""
 SELECT * FROM ({CLEANED_LISTINGS}) AS cleaned
 WHERE category = 'Electronics|Cables&Adapters|USBCables'
 """
+
+CATEGORY_SPELLING_VARIANTS = f"""
+SELECT category_key, list_sort(list(category)) AS spellings, CAST(sum(n) AS BIGINT) AS rows
+FROM (SELECT category, count(*) AS n,
+             lower(trim(regexp_replace(category, '\\s*\\|\\s*', '|', 'g'))) AS category_key
+      FROM ({CLEANED_LISTINGS}) AS cleaned GROUP BY category) AS spellings
+GROUP BY category_key
+HAVING count(*) > 1
+"""
+
+PRICE_INCONSISTENCIES = f"""
+SELECT * FROM (
+  SELECT {_COLUMNS},
+    CASE WHEN discounted_price > actual_price THEN 'price_above_original'
+         WHEN discount_percentage < 0 OR discount_percentage > 100 THEN 'discount_out_of_range' END AS issue
+  FROM ({CLEANED_LISTINGS}) AS cleaned
+) AS tagged WHERE issue IS NOT NULL
+"""

@@ -21,6 +21,8 @@ CASES = [
     ("write_clean_listings", listings.write_clean_listings, listings_sql.CLEANED_LISTINGS),
     ("write_listings_by_category", listings.write_listings_by_category, listings_sql.LISTINGS_BY_CATEGORY),
     ("read_category_partition", listings.read_category_partition, listings_sql.HOT_CATEGORY_ROWS),
+    ("category_spelling_variants", listings.category_spelling_variants, listings_sql.CATEGORY_SPELLING_VARIANTS),
+    ("price_inconsistencies", listings.price_inconsistencies, listings_sql.PRICE_INCONSISTENCIES),
 ]
 
 ORDERED = {"category_summary", "top_rated_products"}
