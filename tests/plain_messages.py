@@ -9,7 +9,7 @@ import re
 from decimal import Decimal, InvalidOperation
 
 from shelfstat.schema import PRODUCT_COLUMNS
-from tests.csv_reference import f32
+from tests.plain_csv import f32
 
 FIELDS = PRODUCT_COLUMNS + ["timestamp"]
 TS = re.compile(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?")

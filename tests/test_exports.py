@@ -10,7 +10,7 @@ import pytest
 from shelfstat.operators.cleaning import clean_products
 from shelfstat.plans import exports
 from shelfstat.schema import PRODUCT_COLUMNS
-from tests import csv_reference as ref
+from tests import plain_csv as ref
 from tests.oracle import spark_rows
 
 FOLDERS = ["sf0.01", "odd"]

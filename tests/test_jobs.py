@@ -14,7 +14,7 @@ from shelfstat.plans import exports, jobs
 from shelfstat.schema import EXPORT_COLUMNS, MISSING_VALUE_TOKENS
 from shelfstat.sources.csv_files import read_products
 from shelfstat.sources.exports import scan_exports
-from tests import csv_reference as ref
+from tests import plain_csv as ref
 from tests.oracle import spark_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -54,7 +54,7 @@ def test_normalise_exports(spark, case):
 
 def test_scheduled_refresh(spark, case):
     root, files = case
-    # Reference: empty the token cells, then type by position and report.
+    # Expected: empty the token cells, then type by position and report.
     rows = []
     for _, (_, recs) in files.items():
         for r in recs[1:]:

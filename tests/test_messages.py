@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from shelfstat.plans import messages
-from tests import message_reference as ref
+from tests import plain_messages as ref
 from tests.oracle import spark_rows
 
 FOLDERS = ["sf0.01", "odd"]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from shelfstat.operators import cleaning, reports
 from shelfstat.schema import PRODUCT_SCHEMA
-from tests.csv_reference import f32
+from tests.plain_csv import f32
 
 floats = st.one_of(
     st.none(),
