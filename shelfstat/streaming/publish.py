@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from shelfstat.functions.events import send_time
 from shelfstat.sources.exports import export_records, without_tokens
 from shelfstat.sources.inference import per_file_numeric_positions
+from shelfstat.workspace import source_key
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +146,7 @@ def publish(
         .option("maxFilesPerTrigger", str(files_per_trigger))
         .parquet(staging)
     )
-    name = f"publish_{abs(hash((staging, checkpoint))) % 10**8}"
+    name = f"publish_{source_key(checkpoint)}"
     listener = _Progress(name, total, topic)
     spark.streams.addListener(listener)
     writer = (
@@ -170,3 +171,48 @@ def decode_published(spark: SparkSession, folder: str, columns: list[str]) -> Da
         return F.get(hit, 0)["value"].alias(name)
 
     return spark.read.parquet(folder).select(*[field(c) for c in columns])
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: publish an export table's records to a message folder or Kafka."""
+    import argparse
+
+    p = argparse.ArgumentParser(description="Publish every catalog record as one JSON message, paced.")
+    p.add_argument("--source", required=True, help="export table (Parquet)")
+    p.add_argument("--topic", default=DEFAULT_TOPIC)
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
+    p.add_argument("--staging", help="staging folder (default: <checkpoint>/staging)")
+    p.add_argument("--sink-format", default="parquet", help="parquet (message folder) or kafka")
+    p.add_argument("--path", help="message folder, for a folder sink")
+    p.add_argument("--servers", help="kafka.bootstrap.servers, for a Kafka sink")
+    p.add_argument("--records-per-file", type=int, default=1000)
+    p.add_argument("--files-per-trigger", type=int, default=1)
+    p.add_argument("--interval", help="processing-time trigger such as '1 second' (default: all available, then stop)")
+    args = p.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    spark = SparkSession.builder.appName("shelfstat-publish").getOrCreate()
+    options = {}
+    if args.path:
+        options["path"] = args.path
+    if args.servers:
+        options["kafka.bootstrap.servers"] = args.servers
+    trigger = {"processingTime": args.interval} if args.interval else {"availableNow": True}
+    query, total, listener = publish(
+        spark,
+        spark.read.parquet(args.source),
+        staging=args.staging or f"{args.checkpoint.rstrip('/')}/staging",
+        checkpoint=f"{args.checkpoint.rstrip('/')}/query",
+        sink_format=args.sink_format,
+        sink_options=options,
+        topic=args.topic,
+        records_per_file=args.records_per_file,
+        files_per_trigger=args.files_per_trigger,
+        trigger=trigger,
+    )
+    print(f"publishing {total} records to {args.topic}")
+    query.awaitTermination()
+    spark.streams.removeListener(listener)
+
+
+if __name__ == "__main__":
+    main()
