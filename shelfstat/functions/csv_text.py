@@ -1,8 +1,8 @@
 """Column expressions that split CSV text into records and cells.
 
 A catalog export arrives as the whole text of one CSV file.  These
-expressions tokenise it inside the JVM with Java regular expressions, so the
-parse stays in whole-stage code generation and never goes through Python.
+expressions tokenise it inside the JVM with Java regular expressions and
+built-in array functions, so the parse never goes through Python.
 
 Dialect: comma separator; a cell may be quoted with ``"``, in which case a
 doubled ``""`` is one quote and the cell may hold commas and line breaks;
