@@ -18,13 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.functions.csv_text import (
-    cell_at,
-    cell_by_name,
-    csv_cells,
-    csv_records,
-    strip_bom,
-)
+from shelfstat.functions.csv_text import cell_at, csv_cells, csv_records, strip_bom
 from shelfstat.functions.numbers import nonempty, plain_float, plain_int
 from shelfstat.schema import (
     EXPORT_COLUMNS,
@@ -38,6 +32,9 @@ from shelfstat.schema import (
 
 EXPORT_KEYS = ["file_id", "file_name", "exported_at"]
 
+# Columns of Spark's binaryFile source (a stream needs them stated).
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def read_export_files(spark: SparkSession, path: str, stream: bool = False, glob: str = "*.csv",
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +44,11 @@ def read_export_files(spark: SparkSession, path: str, stream: bool = False, glob
     modification time.  With ``stream=True`` files are picked up as they arrive,
     oldest first, at most ``max_files_per_trigger`` per micro-batch."""
     if stream:
-        reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+        reader = (
+            spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", glob)
+        )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.load(path)
@@ -140,11 +141,10 @@ def records_by_name(records: DataFrame, columns: list[str] | None = None) -> Dat
     and absent cells are null; cells beyond the header are dropped."""
     columns = columns or EXPORT_COLUMNS
     h, c = F.col("header"), F.col("cells")
-    width = F.size(h)
     fields = []
     for name in columns:
         pos = F.array_position(F.transform(h, lambda x: F.lower(F.trim(x))), F.lit(name)).cast("int") - 1
-        cell = F.when((pos >= 0) & (pos < width), F.get(c, pos))
+        cell = F.when(pos >= 0, F.get(c, pos))
         fields.append(without_tokens(cell).alias(name))
     return records.select("file_id", "record_no", *fields)
 

@@ -100,3 +100,23 @@ def test_published_values_are_strict_json(spark, sf_medium):
         obj = json.loads(bytes(r.value).decode("utf-8"), parse_constant=lambda c: pytest.fail(c))
         assert "timestamp" in obj
         assert {k.lower() for k in obj} >= set(EXPORT_COLUMNS)
+
+
+def test_binary_file_source_matches_table(spark, sf_medium, scratch):
+    from shelfstat.sources.exports import read_export_files
+    from shelfstat.streaming.incremental import start_incremental_reports
+    from shelfstat.streaming.product_feed import await_all
+
+    ex = spark.read.parquet(os.path.join(sf_medium, "catalog_exports.parquet"))
+    folder = os.path.join(scratch, "files")
+    ex.select("file_id", "body").write.partitionBy("file_id").text(folder)
+    from_files = read_export_files(spark, folder, glob="*.txt")
+    assert from_files.count() == ex.count()
+    want = Counter(spark_rows(scan_exports(ex, keys=[])))
+    assert Counter(spark_rows(scan_exports(from_files, keys=[]))) == want
+    # The same folder as a stream of arriving files feeds the incremental reports.
+    stream = read_export_files(spark, folder, stream=True, glob="*.txt", max_files_per_trigger=1)
+    out = os.path.join(scratch, "summary")
+    await_all(start_incremental_reports(stream, out, os.path.join(scratch, "ckpt")), 600)
+    expected = set(spark_rows(category_summary(clean_products(scan_exports(ex, keys=[])), ordered=False)))
+    assert set(spark_rows(spark.read.parquet(out))) == expected
