@@ -9,7 +9,7 @@ from shelfstat.operators import cleaning, reports
 from shelfstat.sources import exports as ex
 from shelfstat.sources.inference import inferred_scan
 from shelfstat.sources.tables import read_table, write_parquet
-from shelfstat.workspace import work_path
+from shelfstat.workspace import source_key, work_path
 
 
 def read_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def export_header_check(spark: SparkSession, root: str) -> DataFrame:
 def malformed_csv_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Records whose cell count differs from their header's; written to a
     quarantine Parquet folder (replaced on every run) and returned from it."""
-    out = out or work_path(spark, "quarantine", "malformed_csv_records")
+    out = out or work_path(spark, "quarantine", "malformed_csv_records", source_key(root))
     write_parquet(ex.malformed_records(ex.export_records(read_exports(spark, root))), out)
     return spark.read.parquet(out)
 

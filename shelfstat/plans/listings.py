@@ -18,7 +18,7 @@ from shelfstat.sources.tables import (
     read_products_partition,
     write_parquet,
 )
-from shelfstat.workspace import work_path
+from shelfstat.workspace import source_key, work_path
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ def cleaning_rejects(spark: SparkSession, root: str, out: str | None = None) ->
 
     The rejects are written to a quarantine Parquet folder (replaced on every
     run) and returned as read back from it."""
-    out = out or work_path(spark, "quarantine", "cleaning_rejects")
+    out = out or work_path(spark, "quarantine", "cleaning_rejects", source_key(root))
     write_parquet(cleaning.cleaning_rejects(read_listings(spark, root)), out)
     return spark.read.parquet(out)
 
@@ -78,7 +78,7 @@ def price_inconsistencies(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clean_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cleaned rows as Parquet, replacing the folder, and read it back."""
-    out = out or work_path(spark, "clean_listings")
+    out = out or work_path(spark, "clean_listings", source_key(root))
     write_parquet(clean_products(spark, root), out)
     return read_parquet(spark, out, PRODUCT_SCHEMA)
 
@@ -86,7 +86,7 @@ def write_clean_listings(spark: SparkSession, root: str, out: str | None = None)
 def write_listings_by_category(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cleaned rows partitioned by category, replacing the whole
     dataset, and read it back with the explicit product schema."""
-    out = out or work_path(spark, "listings_by_category")
+    out = out or work_path(spark, "listings_by_category", source_key(root))
     write_parquet(clean_products(spark, root), out, partition_by="category")
     return read_parquet(spark, out, PRODUCT_SCHEMA)
 
@@ -96,6 +96,6 @@ def read_category_partition(
 ) -> DataFrame:
     """Rows of one category from the category-partitioned output; only that
     category's subfolder is read."""
-    out = out or work_path(spark, "listings_by_category")
+    out = out or work_path(spark, "category_partition_read", source_key(root))
     write_parquet(clean_products(spark, root), out, partition_by="category")
     return read_products_partition(spark, out, category)
