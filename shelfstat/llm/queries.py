@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm import bpe, packing, token_files
+from shelfstat.llm import bpe, packing, shingle_join, token_files, toxicity
 from shelfstat.sources.tables import read_table
 
 # The id that closes a document in packed sequences.
@@ -43,3 +43,26 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The number of tokens of every document, counted by scanning token files."""
     return token_files.document_token_counts(read_table(spark, tables, "documents"), vocabulary(), END_OF_TEXT_ID)
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Rows whose labels no model may see: a quarter, by the checksum of their key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.train(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, and whether it leads to rejection."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, tables, "labels"))
+    rejected = (F.col("score") >= toxicity.REJECT_SCORE).cast("int")
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", rejected.alias("predicted"))
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles overlap by nine tenths."""
+    docs = read_table(spark, tables, "documents")
+    return shingle_join.linked_components(docs, width=3, threshold=shingle_join.Threshold(90, 100))
