@@ -9,7 +9,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm import bpe, packing, shingle_join, token_files, toxicity
+from shelfstat.llm import (
+    bpe,
+    exact_search,
+    line_dedup,
+    packing,
+    projected_search,
+    shingle_join,
+    token_files,
+    toxicity,
+    url_filter,
+    warc,
+)
 from shelfstat.sources.tables import read_table
 
 # The id that closes a document in packed sequences.
@@ -66,3 +77,43 @@ def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles overlap by nine tenths."""
     docs = read_table(spark, tables, "documents")
     return shingle_join.linked_components(docs, width=3, threshold=shingle_join.Threshold(90, 100))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as it is read back from the web archives written for it."""
+    found = warc.read_archives(warc.write_archives(read_table(spark, tables, "pages")))
+    number = F.length(F.lit(warc.RECORD_ID)) + 1
+    return found.select(
+        F.substring("record_id", number, F.length("record_id")).cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.substring("refers_to", number, F.length("refers_to")).cast("long").alias("refers_to"),
+    )
+
+
+def highest_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten highest integer inner products of every hundredth embedding."""
+    return exact_search.highest_products(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty nearest embeddings found for every twentieth one."""
+    return projected_search.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+# Verdict, host and path; a host stands for its subdomains too.
+URL_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is blocked, and by which rule."""
+    return url_filter.judge(read_table(spark, tables, "pages").select("page_id", "url"), URL_RULES)
+
+
+def documents_without_spread_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents, freed of lines that spread over many sites."""
+    return line_dedup.remove_spread_lines(read_table(spark, tables, "documents"))

@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, width: int =
         system, path = create(folder, name)
         end = np.array([end_id], dtype=kind).tobytes()
         done = 0
-        with system.open_output_stream(path) as out:
+        with system.open_output_stream(path, compression=None) as out:
             for batch in slices(batches):
                 for ids in model.encode(batch.column(1).to_pylist()):
                     out.write(np.frombuffer(ids, "<u4").astype(kind).tobytes() + end)
