@@ -46,10 +46,11 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars:
                         text: str = "text", site: str = "source") -> DataFrame:
     """``docs`` with their texts freed of lines from other documents on many sites.
 
-    Adds ``lines_removed``.  Null and empty texts stay as they are, and so do all lines
+    Adds ``lines_removed``, or replaces it.  Null and empty texts stay as they are, and so do all lines
     under ``min_chars`` characters after trimming.  The document with the smallest key keeps
     a line.  A document whose lines all go keeps its row, with an empty text."""
-    trimmed = F.transform(F.split(text, "\n"), F.trim)
+    docs = docs.drop("lines_removed")
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
     long_enough = F.array_distinct(F.filter(trimmed, lambda line: F.length(line) >= min_chars))
     lines = docs.select(
         F.col(key).alias("doc"), F.col(site).cast("string").alias("site"), F.explode(long_enough).alias("_line")

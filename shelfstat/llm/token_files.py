@@ -117,4 +117,5 @@ def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int, key: str
     """``key`` and ``n_tokens`` of every document, counted in token files written for it."""
     index = write_token_files(docs, tokenizer, end_id, key=key, text=text)
     counts = count_tokens(index.select("path").distinct(), end_id)
-    return index.join(counts, ["path", "ordinal"]).select(key, "n_tokens")
+    # Both sides grow with the corpus, though a file of them packs small: never broadcast one.
+    return index.join(counts.hint("merge"), ["path", "ordinal"]).select(key, "n_tokens")

@@ -141,8 +141,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
-    """``docs`` with a toxicity score; null and empty texts score what no term at all does."""
-    names = docs.columns
+    """``docs`` with a toxicity score; null and empty texts score what no term at all does.
+    A column of the score's name is replaced."""
+    names = [c for c in docs.columns if c != score]
     weights = np.array(model.weights)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,4 +152,4 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str
             scores = 1 / (1 + np.exp(-values @ weights))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*names, score])
 
-    return docs.mapInArrow(rate, schema_of(docs, *names, f"{score} double"))
+    return docs.select(*names).mapInArrow(rate, schema_of(docs, *names, f"{score} double"))

@@ -69,7 +69,7 @@ def search(vectors: DataFrame, queries: Column, k: int, index: Callable[[np.ndar
     ``vectors`` has ``id``, a whole number, and ``vector``, an array of doubles without nulls;
     ``queries`` says which rows are queries.  Every row but the query's own is a candidate.
     Of rows with the same id one counts.  Vectors of different lengths are no partners."""
-    vectors = written(vectors.select("id", "vector", queries.alias("is_query")), "vectors")
+    vectors = written(vectors.select("id", "vector", queries.alias("is_query")).where("id IS NOT NULL"), "vectors")
     shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_VECTORS))
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     length = F.size("vector").alias("length")
