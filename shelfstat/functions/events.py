@@ -20,6 +20,9 @@ from shelfstat.schema import FLOAT_COLUMNS, INT_COLUMNS, PRODUCT_COLUMNS, STRING
 # Send-time text format: ISO-8601 with microseconds and no zone offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Send times as messages bring them: date and time parted by T or a space.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?\z"
+
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -59,9 +62,12 @@ def message_text(value: Column) -> Column:
 def _json_object_map(text: Column) -> Column:
     """The top-level entries of a JSON object as a string map; null when the
     text is not exactly one JSON object (bare NaN is allowed inside)."""
-    t = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    parsed = F.from_json(t, "map<string,string>")
-    return F.when(t.startswith("{") & t.endswith("}"), parsed)
+    t = F.btrim(text, F.lit(" \t\r\n"))
+    # The parser ignores what follows a complete value.  With the text as one field of a
+    # larger object, the next field is only found if the text is a single value.
+    whole = F.concat(F.lit('{"body":'), t, F.lit(',"whole_body":true}'))
+    parsed = F.from_json(whole, "body map<string,string>, whole_body boolean", {"allowSingleQuotes": "false"})
+    return F.when(t.startswith("{") & t.endswith("}") & parsed["whole_body"], parsed["body"])
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -74,6 +80,11 @@ def _field(obj: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(obj, F.lit(name)), F.get(hit, 0)["value"])
 
 
+def _iso_time(text: Column) -> Column:
+    """Timestamp from ISO text with a date and a time of day, without an offset."""
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
 def _missing(raw: Column) -> Column:
     # Bare NaN is re-quoted by the JSON reader, the string "NaN" is not.
     return raw.isNull() | raw.isin("NaN", '"NaN"')
@@ -105,6 +116,6 @@ def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | N
     out += [clean(c).alias(c) for c in STRING_COLUMNS]
     out += [float_value(clean(c)).alias(c) for c in FLOAT_COLUMNS]
     out += [whole_int_value(clean(c)).alias(c) for c in INT_COLUMNS]
-    out.append(clean("timestamp").try_cast("timestamp_ntz").alias("timestamp"))
+    out.append(_iso_time(clean("timestamp")).alias("timestamp"))
     out.append(F.when(F.col("_obj").isNull(), F.col("_text")).alias("_corrupt_record"))
     return raw.select(*out)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  Currency signs, thousands separators,
-# percent signs and surrounding spaces do not match.
-PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# percent signs and surrounding spaces do not match, nor does a final line break.
+PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # A plain integer: optional sign and digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def plain_float(text: Column) -> Column:
@@ -31,15 +31,14 @@ def nonempty(text: Column) -> Column:
 
 
 def float_value(text: Column) -> Column:
-    """FLOAT from any numeric text Spark can cast; NaN and unconvertible text give null."""
-    v = text.try_cast("float")
-    return F.when(~F.isnan(v), v)
+    """FLOAT from a plain decimal number; any other text gives null."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("float"))
 
 
 def whole_int_value(text: Column) -> Column:
     """INT from numeric text without a fractional part (``17421.0`` gives 17421);
     null when the value has a fraction, is out of the 32-bit range or is not a number."""
-    d = text.try_cast("decimal(38,9)")
+    d = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 

@@ -16,6 +16,7 @@ from shelfstat.jobs.normalise import normalise_exports, normalised_preview, norm
 from shelfstat.jobs.scheduled_refresh import refresh
 from shelfstat.plans.exports import read_exports
 from shelfstat.schema import EXPORT_COLUMNS
+from shelfstat.sources.tables import table_pattern, write_parquet
 from shelfstat.streaming.incremental import start_incremental_reports, stream_export_table
 from shelfstat.streaming.product_feed import await_all
 from shelfstat.streaming.publish import decode_published, publish
@@ -36,10 +37,13 @@ def batch_reports_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalise_exports_job(spark: SparkSession, root: str) -> DataFrame:
-    """Normalise every export into clean CSV files; returns their records read back."""
-    out = f"{_job_dir(spark, 'normalise_exports', root)}/normalised"
+    """Normalise every export into clean CSV files; returns their records read back.
+
+    The first records of every file are written to ``preview`` beside them."""
+    base = _job_dir(spark, "normalise_exports", root)
+    out = f"{base}/normalised"
     normalise_exports(read_exports(spark, root), out)
-    normalised_preview(spark, out).orderBy("file_id", "record_no").show(truncate=40)
+    write_parquet(normalised_preview(spark, out), f"{base}/preview")
     return normalised_records(spark, out)
 
 
@@ -49,7 +53,7 @@ def scheduled_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.sales_by_category)
 
 
-def publish_events_job(spark: SparkSession, root: str, timeout_s: float = 3600) -> DataFrame:
+def publish_events_job(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
     """Publish every export record to a message folder; returns the messages decoded."""
     base = _job_dir(spark, "publish_events", root)
     query, total, listener = publish(
@@ -66,10 +70,10 @@ def publish_events_job(spark: SparkSession, root: str, timeout_s: float = 3600)
     return decode_published(spark, f"{base}/messages", EXPORT_COLUMNS + ["timestamp"])
 
 
-def incremental_reports_job(spark: SparkSession, root: str, timeout_s: float = 3600) -> DataFrame:
+def incremental_reports_job(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
     """Streaming category summary over arriving export files; returns the final summary."""
     base = _job_dir(spark, "incremental_reports", root)
-    stream = stream_export_table(spark, root, glob="catalog_exports.parquet")
+    stream = stream_export_table(spark, table_pattern(root, "catalog_exports"))
     q = start_incremental_reports(stream, f"{base}/summary", f"{base}/checkpoint")
     await_all(q, timeout_s)
     return spark.read.parquet(f"{base}/summary")

@@ -58,7 +58,7 @@ def _job_dir(spark: SparkSession, job: str, root: str) -> str:
     return work_path(spark, job, source_key(root))
 
 
-def decode_product_events(spark: SparkSession, root: str, timeout_s: float = 3600) -> DataFrame:
+def decode_product_events(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
     """Streaming decode of the message table; returns the decoded folder."""
     base = _job_dir(spark, "decode_product_events", root)
     queries = product_feed.start_decode(
@@ -68,7 +68,7 @@ def decode_product_events(spark: SparkSession, root: str, timeout_s: float = 360
     return spark.read.parquet(f"{base}/decoded").select(*product_feed.DECODED_COLUMNS)
 
 
-def live_category_metrics_job(spark: SparkSession, root: str, timeout_s: float = 3600) -> DataFrame:
+def live_category_metrics_job(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
     """Streaming category metrics over the message table; returns the final summary."""
     base = _job_dir(spark, "live_category_metrics", root)
     q = product_feed.start_live_category_metrics(
@@ -78,7 +78,7 @@ def live_category_metrics_job(spark: SparkSession, root: str, timeout_s: float =
     return spark.read.parquet(f"{base}/metrics")
 
 
-def current_products_job(spark: SparkSession, root: str, timeout_s: float = 3600) -> DataFrame:
+def current_products_job(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
     """Streaming upsert of the current product state; returns the stored state."""
     base = _job_dir(spark, "current_products", root)
     q = product_feed.start_current_products(

@@ -16,29 +16,34 @@ from pyspark.sql import functions as F
 from shelfstat.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER
 from shelfstat.sources.exports import without_tokens
 
-# An inferred schema wider than this is a broken header, not a catalog export.
-MAX_COLUMNS = 4096
 
+def _names(header: Column) -> Column:
+    """Lower-cased names of a header, each unique: a blank one becomes ``column_N`` by its
+    place, and the second ``rating`` becomes ``rating_2``."""
+    plain = F.transform(
+        header,
+        lambda h, i: F.when(F.trim(h) == "", F.concat(F.lit("column_"), (i + 1).cast("string"))).otherwise(F.lower(F.trim(h))),
+    )
+
+    def numbered(name: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(plain, F.lit(1), i), lambda other: other == name))
+        return F.when(earlier > 0, F.concat(name, F.lit("_"), (earlier + 1).cast("string"))).otherwise(name)
 
-def _name(h: Column) -> Column:
-    return F.lower(F.trim(h))
+    return F.transform(plain, numbered)
 
 
 def header_names(records: DataFrame) -> list[str]:
-    """Distinct lower-cased header names over all files, in header order."""
+    """Distinct header names over all files, in header order."""
     names = (
         records.select("file_id", "header")
         .dropDuplicates(["file_id"])
-        .select(F.posexplode("header").alias("pos", "h"))
-        .groupBy(_name(F.col("h")).alias("name"))
+        .select(F.posexplode(_names(F.col("header"))).alias("pos", "name"))
+        .groupBy("name")
         .agg(F.min("pos").alias("pos"))
         .orderBy("pos", "name")
-        .limit(MAX_COLUMNS + 1)
         .collect()
     )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} distinct header names")
-    return [r["name"] for r in names if r["name"]]
+    return [r["name"] for r in names]
 
 
 def _type_tests(v: Column) -> list[Column]:
@@ -69,10 +74,10 @@ def _decide(present: int, is_int: bool, is_long: bool, is_dec: bool, is_bool: bo
 def named_text(records: DataFrame, names: list[str]) -> DataFrame:
     """file_id, record_no and one text column per header name (tokens as null)."""
     h, c = F.col("header"), F.col("cells")
-    lowered = F.transform(h, _name)
+    names_here = _names(h)
     cols = []
     for n in names:
-        pos = F.array_position(lowered, F.lit(n)).cast("int") - 1
+        pos = F.array_position(names_here, F.lit(n)).cast("int") - 1
         cols.append(without_tokens(F.when(pos >= 0, F.get(c, pos))).alias(n))
     return records.select("file_id", "record_no", *cols)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from shelfstat.sources.tables import table_path
+from shelfstat.sources.tables import table_path, table_pattern
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -41,12 +41,12 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
 def stream_messages(
     spark: SparkSession, root: str, table: str = "product_messages", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the message table's files under ``root``: every Parquet file
-    named like the table is read once, new files as they appear."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    """A stream of the message table under ``root``, one Parquet file or a folder of them:
+    every file is read once, new files as they appear."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(table_pattern(root, table))
 
 
 def stream_message_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,6 +15,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """The same location as a pattern, which streams accept for a file and a folder alike."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 

@@ -31,12 +31,10 @@ EXPORTS_SCHEMA = StructType(
 
 
 def stream_export_table(
-    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, path: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """A stream of export rows from the Parquet files under ``path``."""
+    """A stream of export rows from the Parquet files under ``path``, which may be a pattern."""
     reader = spark.readStream.schema(EXPORTS_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 

@@ -92,14 +92,44 @@ def _upsert(table: str, staging: str, buckets: int):
         changed = changed.persist()
         try:
             if not changed.isEmpty():
-                _merge(spark, changed, table, staging, buckets)
+                _merge(spark, changed, table, staging, buckets, batch_id)
         finally:
             changed.unpersist()
 
     return merge
 
 
-def _merge(spark: SparkSession, changed: DataFrame, table: str, staging: str, buckets: int) -> None:
+def _staged_batch(spark: SparkSession, staging: str) -> int | None:
+    """The batch whose merged buckets ``staging`` holds completely."""
+    try:
+        return spark.read.schema("batch long").parquet(f"{staging}-complete").first()[0]
+    except (AnalysisException, TypeError):  # none was ever staged, or its note is unfinished
+        return None
+
+
+def _merge(
+    spark: SparkSession, changed: DataFrame, table: str, staging: str, buckets: int, batch_id: int
+) -> None:
+    """Merge a batch into the table: first beside it, then bucket by bucket in place.
+
+    A batch that is replayed after a stop in between may find buckets missing, so it
+    copies what was staged instead of merging again."""
+    if _staged_batch(spark, staging) != batch_id:
+        _stage(spark, changed, table, staging, buckets)
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")).coalesce(1).write.mode("overwrite").parquet(
+            f"{staging}-complete"
+        )
+    (
+        spark.read.parquet(staging)
+        .hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+
+
+def _stage(spark: SparkSession, changed: DataFrame, table: str, staging: str, buckets: int) -> None:
     rows = current_state.flatten_latest(changed, extra=["kafka_ts"]).withColumn("bucket", _bucket(buckets))
     try:
         stored = spark.read.parquet(table)
@@ -112,15 +142,7 @@ def _merge(spark: SparkSession, changed: DataFrame, table: str, staging: str, bu
         touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         old = stored.where(F.col("bucket").isin(touched))
         rows = current_state.newest_per_product(old.unionByName(rows), keep=["bucket"])
-    # Materialise the merge before replacing buckets of the table it read.
     rows.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
 
 
 def start_current_products(
@@ -146,11 +168,12 @@ def read_current_products(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*current_state.STATE_COLUMNS)
 
 
-def await_all(queries: list[StreamingQuery] | StreamingQuery, timeout_s: float = 3600) -> None:
-    """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
+def await_all(queries: list[StreamingQuery] | StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for ``availableNow`` queries to finish, however long they take unless
+    ``timeout_s`` is given; re-raise a query's failure."""
     qs = queries if isinstance(queries, list) else [queries]
     for q in qs:
-        q.awaitTermination(timeout_s)
+        q.awaitTermination(*([] if timeout_s is None else [timeout_s]))
         if q.isActive:
             q.stop()
             raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")

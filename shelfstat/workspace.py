@@ -18,9 +18,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
+    """The shared folder that the cluster names, the same for every session, so that jobs
+    resume after a restart of the driver."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root and sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfstat-"))
         root = sc.getCheckpointDir()
