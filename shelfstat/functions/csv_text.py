@@ -5,7 +5,8 @@ expressions tokenise it inside the JVM with Java regular expressions and
 built-in array functions, so the parse never goes through Python.
 
 Dialect: comma separator; a cell may be quoted with ``"``, in which case a
-doubled ``""`` is one quote and the cell may hold commas and line breaks;
+doubled ``""`` is one quote and the cell may hold commas and line breaks; a
+quote further on in an unquoted cell (``32" TV``) is an ordinary character;
 ``\\n`` or ``\\r\\n`` ends a record; blank lines are not records.  All
 quantifiers are possessive, so the matcher never backtracks and runs in
 linear time on long cells.
@@ -16,14 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: a run of quoted sections and of characters that are neither a
-# quote nor a line break.  A line break inside a quoted section stays in the
-# record.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
+# A quoted section at the start of a cell.  One that is never closed goes on to the end of
+# the text.
+QUOTED = r'"(?:[^"]++|"")*+"?+'
+
+# One record: cells up to a line break outside a quoted section; not a blank line.
+RECORD_PATTERN = rf'(?=[^\r\n])(?:{QUOTED})?+[^,\r\n]*+(?:,(?:{QUOTED})?+[^,\r\n]*+)*+'
 
 # One cell, preceded by its separating comma (the record is given a leading
 # comma, so every match consumes at least one character).
-CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+CELL_PATTERN = rf',((?:{QUOTED})?+[^,]*+)'
+
+# The inside of a cell's quoted section, and what follows its closing quote.
+SECTION_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"?+(.*+)'
 
 
 def strip_bom(text: Column) -> Column:
@@ -33,8 +39,13 @@ def strip_bom(text: Column) -> Column:
 
 def csv_records(text: Column) -> Column:
     """Array of the non-blank records of a CSV text, in file order."""
-    matches = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
-    return F.filter(matches, lambda r: r != "")
+    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first non-blank record of a CSV text, without looking at the others."""
+    found = F.regexp_extract(text, RECORD_PATTERN, 0)
+    return F.when(found != "", found)
 
 
 def csv_cells(record: Column) -> Column:
@@ -45,27 +56,16 @@ def csv_cells(record: Column) -> Column:
 
 def unquote(c: Column) -> Column:
     """Remove the surrounding quotes of a quoted cell and undouble inner quotes."""
-    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-    inner = F.replace(F.substr(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(c)
+    one, two = F.lit('"'), F.lit('""')
+    inner = F.substr(c, F.lit(2), F.length(c) - 2)
+    whole = c.endswith('"') & (F.length(c) >= 2) & ~F.contains(F.replace(inner, two, F.lit("")), one)
+    # Text after the closing quote belongs to the cell as it is.
+    parts = F.concat(
+        F.replace(F.regexp_extract(c, SECTION_PATTERN, 1), two, one), F.regexp_extract(c, SECTION_PATTERN, 2)
+    )
+    return F.when(~c.startswith('"'), c).when(whole, F.replace(inner, two, one)).otherwise(parts)
 
 
-def cell_at(cells: Column, position: int | Column) -> Column:
+def cell_at(cells: Column, position: int) -> Column:
     """The cell at a 0-based position, or null when the record is shorter."""
-    if isinstance(position, int):
-        position = F.lit(position)
-    return F.get(cells, position)
-
-
-def header_position(header: Column, name: str) -> Column:
-    """0-based position of ``name`` in a header, compared case-insensitively
-    with surrounding spaces ignored; -1 when absent."""
-    names = F.transform(header, lambda h: F.lower(F.trim(h)))
-    return F.array_position(names, F.lit(name.lower())).cast("int") - 1
-
-
-def cell_by_name(header: Column, cells: Column, name: str) -> Column:
-    """The cell under the header column ``name``, or null when the header has
-    no such column or the record is too short."""
-    pos = header_position(header, name)
-    return F.when(pos >= 0, F.get(cells, pos))
+    return F.get(cells, F.lit(position))

@@ -59,14 +59,22 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _json_object_map(text: Column) -> Column:
-    """The top-level entries of a JSON object as a string map; null when the
-    text is not exactly one JSON object (bare NaN is allowed inside)."""
-    t = F.btrim(text, F.lit(" \t\r\n"))
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
+def _parse(text: Column) -> Column:
+    """The text read as JSON (bare NaN is allowed): its ``body`` as a string map, and
+    ``whole_body``, true if it is a single value."""
     # The parser ignores what follows a complete value.  With the text as one field of a
     # larger object, the next field is only found if the text is a single value.
-    whole = F.concat(F.lit('{"body":'), t, F.lit(',"whole_body":true}'))
-    parsed = F.from_json(whole, "body map<string,string>, whole_body boolean", {"allowSingleQuotes": "false"})
+    whole = F.concat(F.lit('{"body":'), _trimmed(text), F.lit(',"whole_body":true}'))
+    return F.from_json(whole, "body map<string,string>, whole_body boolean", {"allowSingleQuotes": "false"})
+
+
+def _object(text: Column, parsed: Column) -> Column:
+    """The entries of a text that is exactly one JSON object; null for any other."""
+    t = _trimmed(text)
     return F.when(t.startswith("{") & t.endswith("}") & parsed["whole_body"], parsed["body"])
 
 
@@ -99,10 +107,11 @@ def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | N
     is null or NaN, or the value does not convert.
     """
     keep = keep or []
-    # Each step is its own projection, so the text, the parsed object and
-    # every raw field are computed once per message rather than once per use.
     texts = df.select(*keep, message_text(F.col(value_col)).alias("_text"))
-    parsed = texts.select(*keep, "_text", _json_object_map(F.col("_text")).alias("_obj"))
+    # Filters on decoded fields would be pushed below a plain projection, each with its own
+    # copy of the parse.  They stay above a generator, so every message is parsed once.
+    read = texts.select(*keep, F.inline(F.array(F.struct(F.col("_text"), _parse(F.col("_text")).alias("_parsed")))))
+    parsed = read.select(*keep, "_text", _object(F.col("_text"), F.col("_parsed")).alias("_obj"))
     names = PRODUCT_COLUMNS + ["timestamp"]
     raw = parsed.select(
         *keep, "_text", "_obj", *[_field(F.col("_obj"), c).alias(f"_raw_{c}") for c in names]

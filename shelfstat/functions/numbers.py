@@ -42,6 +42,11 @@ def whole_int_value(text: Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def formatted_number(text: Column) -> Column:
+    """The text of a number without its dress: spaces, ``₹``, commas and one final ``%``."""
+    return F.regexp_replace(F.translate(text, " ₹,", ""), r"%\z", "")
+
+
 def nan_to_null(c: Column) -> Column:
     """Replace NaN by null in a floating-point column."""
     return F.when(~F.isnan(c), c)

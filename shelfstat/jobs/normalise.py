@@ -11,7 +11,7 @@ replacing earlier output.
 
 Command line::
 
-    python -m shelfstat.jobs.normalise --input EXPORTS_TABLE --output DIR
+    python -m shelfstat.jobs.normalise --input PATH --output DIR [--input-format table|csv]
 """
 
 from __future__ import annotations
@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.functions.csv_text import csv_cells, csv_records, strip_bom
-from shelfstat.sources.exports import export_records, is_missing_token, preview, records_by_name
+from shelfstat.sources.exports import (
+    add_input_arguments,
+    export_records,
+    is_missing_token,
+    open_exports,
+    preview,
+    records_by_name,
+)
 
 
 def quote_cell(cell: Column) -> Column:
@@ -37,7 +44,9 @@ def _line(record: Column, empty_tokens: bool) -> Column:
         cells = F.transform(cells, quote_cell)
     else:
         cells = F.transform(cells, lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
-    return F.array_join(cells, ",")
+    line = F.array_join(cells, ",")
+    # An empty line would not be a record.
+    return F.when(line == "", F.lit('""')).otherwise(line)
 
 
 def normalised_text(body: Column) -> Column:
@@ -72,17 +81,19 @@ def normalised_records(spark: SparkSession, out: str) -> DataFrame:
 
 def normalised_preview(spark: SparkSession, out: str, n: int = 5) -> DataFrame:
     """The first ``n`` records of every normalised file."""
-    return preview(export_records(read_normalised(spark, out)), n)
+    return preview(read_normalised(spark, out), n)
 
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Rewrite raw catalog exports as clean CSV files.")
-    p.add_argument("--input", required=True, help="export table (Parquet)")
+    add_input_arguments(p)
     p.add_argument("--output", required=True, help="folder that receives the normalised files")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("shelfstat-normalise").getOrCreate()
-    normalise_exports(spark.read.parquet(args.input), args.output)
-    normalised_preview(spark, args.output).orderBy("file_id", "record_no").show(truncate=60)
+    normalise_exports(open_exports(spark, args.input, args.input_format), args.output)
+    shown = normalised_preview(spark, args.output).orderBy("file_id", "record_no")
+    for row in shown.toLocalIterator():
+        print(*("" if cell is None else str(cell)[:40] for cell in row), sep=" | ")
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ scheduler can simply re-run the job.
 
 Command line::
 
-    python -m shelfstat.jobs.scheduled_refresh --input EXPORTS_TABLE --output DIR
+    python -m shelfstat.jobs.scheduled_refresh --input PATH --output DIR [--input-format table|csv]
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfstat.jobs.batch_reports import ReportRun, run_reports
 from shelfstat.jobs.normalise import normalise_exports
 from shelfstat.sources.csv_files import read_products
+from shelfstat.sources.exports import add_input_arguments, open_exports
 
 
 def refresh(spark: SparkSession, exports: DataFrame, out_dir: str) -> ReportRun:
@@ -32,11 +33,11 @@ def refresh(spark: SparkSession, exports: DataFrame, out_dir: str) -> ReportRun:
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Normalise catalog exports, then write the batch reports.")
-    p.add_argument("--input", required=True, help="export table (Parquet)")
+    add_input_arguments(p)
     p.add_argument("--output", required=True, help="folder for the normalised files and both reports")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("shelfstat-scheduled-refresh").getOrCreate()
-    run = refresh(spark, spark.read.parquet(args.input), args.output)
+    run = refresh(spark, open_exports(spark, args.input, args.input_format), args.output)
     print(f"scanned {run.scanned} rows, {run.cleaned} survived cleaning")
 
 

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.schema import PRODUCT_COLUMNS
+from shelfstat.schema import FLOAT_COLUMNS, PRODUCT_COLUMNS
 
 
 def duplicate_product_ids(df: DataFrame) -> DataFrame:
     """Product ids carried by more than one row, with how many rows and how many
     distinct versions (all eight columns compared; null equals null, NaN equals NaN).
 
+    A version is known by a digest of its row, so long names are not shuffled.
     Two aggregates, each with map-side partial aggregation: first by the whole
     row, which spreads the versions of a hot product over many tasks and folds
     exact copies before the shuffle; then by ``product_id`` over the versions,
     where each task sends at most one partial row per id.  No group is ever
     gathered whole."""
+    # Adding 0 makes -0.0 and 0.0, which are equal, one text.
+    fields = [(F.col(c) + F.lit(0).cast("float")).alias(c) if c in FLOAT_COLUMNS else F.col(c) for c in PRODUCT_COLUMNS]
+    version = F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
     versions = (
         df.where(F.col("product_id").isNotNull())
-        .groupBy(*PRODUCT_COLUMNS)
+        .groupBy("product_id", version.alias("version"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_id = versions.groupBy("product_id").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.operators import cleaning, reports
+from shelfstat.operators import cleaning, history, reports
 from shelfstat.sources import exports as ex
 from shelfstat.sources.inference import inferred_scan
 from shelfstat.sources.tables import read_table, write_parquet
@@ -33,7 +33,7 @@ def export_record_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first five records of each export as text under the header names."""
-    return ex.preview(ex.export_records(read_exports(spark, root)))
+    return ex.preview(read_exports(spark, root))
 
 
 def export_header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +67,17 @@ def category_summary_per_export(spark: SparkSession, root: str) -> DataFrame:
         cleaning.clean_products(rows), by=["file_id", "exported_at", "category"], ordered=False
     )
     return summary.orderBy("file_id", F.desc("total_products"), "category")
+
+
+def conformed_with_time(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of exports of any number style and column order, with their export time."""
+    exports = read_exports(spark, root)
+    return ex.conformed(exports).join(exports.select("file_id", "exported_at"), "file_id")
+
+
+def export_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of product count and mean price per category from each export to the next."""
+    exports = read_exports(spark, root)
+    cleaned = cleaning.clean_products(ex.conformed(exports))
+    summaries = reports.category_summary(cleaned, by=["file_id", "category"], ordered=False)
+    return history.category_drift(summaries, exports)

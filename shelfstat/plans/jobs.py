@@ -11,11 +11,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstat.jobs.batch_reports import run_reports_from_exports
+from shelfstat.jobs.batch_reports import run_reports, run_reports_from_exports
 from shelfstat.jobs.normalise import normalise_exports, normalised_preview, normalised_records
 from shelfstat.jobs.scheduled_refresh import refresh
-from shelfstat.plans.exports import read_exports
+from shelfstat.operators import current_state, history
+from shelfstat.plans.exports import conformed_with_time, read_exports
+from shelfstat.plans.messages import current_products_job, decoded_messages
 from shelfstat.schema import EXPORT_COLUMNS
+from shelfstat.sources.exports import conformed
 from shelfstat.sources.tables import table_pattern, write_parquet
 from shelfstat.streaming.incremental import start_incremental_reports, stream_export_table
 from shelfstat.streaming.product_feed import await_all
@@ -77,3 +80,26 @@ def incremental_reports_job(spark: SparkSession, root: str, timeout_s: float | N
     q = start_incremental_reports(stream, f"{base}/summary", f"{base}/checkpoint")
     await_all(q, timeout_s)
     return spark.read.parquet(f"{base}/summary")
+
+
+def conform_exports_job(spark: SparkSession, root: str) -> DataFrame:
+    """One typed product table from exports of any number style and column order, and both
+    reports from its cleaned rows; returns the table read back."""
+    base = _job_dir(spark, "conform_exports", root)
+    write_parquet(conformed(read_exports(spark, root)), f"{base}/products")
+    products = spark.read.parquet(f"{base}/products")
+    run_reports(products, base)
+    return products
+
+
+def product_price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which selling price of a product held from when to when; returns the written table."""
+    base = _job_dir(spark, "product_price_history", root)
+    write_parquet(history.price_points(current_state.updates(decoded_messages(spark, root))), f"{base}/points")
+    write_parquet(history.price_periods(spark.read.parquet(f"{base}/points")), f"{base}/periods")
+    return spark.read.parquet(f"{base}/periods")
+
+
+def feed_catalog_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's latest exported record against its current state in the message stream."""
+    return history.reconciled(conformed_with_time(spark, root), current_products_job(spark, root))

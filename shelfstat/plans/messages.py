@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.functions.events import encode_products
-from shelfstat.operators import cleaning, current_state, reports
+from shelfstat.functions.events import decode_messages, encode_products
+from shelfstat.operators import cleaning, current_state, history, reports
 from shelfstat.schema import PRODUCT_COLUMNS
 from shelfstat.sources.messages import read_messages, stream_messages
 from shelfstat.sources.tables import read_listings
@@ -37,6 +37,20 @@ def undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The whole message table decoded, with the broker's keys."""
+    return product_feed.decode_feed(read_messages(spark, root))
+
+
+def current_products_history(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages of each product came late or again, and so changed nothing."""
+    messages = read_messages(spark, root).withColumn("body", F.sha2("value", 256))
+    decoded = decode_messages(messages, keep=["msg_id", "kafka_ts", "body"])
+    return history.rejected_messages(
+        current_state.updates(decoded).select("product_id", "timestamp", "kafka_ts", "msg_id", "body")
+    )
+
+
 def current_products(spark: SparkSession, root: str) -> DataFrame:
     """Newest state of every product, computed in batch from the whole table."""
     return current_state.current_products(product_feed.decode_feed(read_messages(spark, root)))

@@ -15,11 +15,20 @@ expressions.  There is no shuffle until a report groups the rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.functions.csv_text import cell_at, csv_cells, csv_records, strip_bom
-from shelfstat.functions.numbers import nonempty, plain_float, plain_int
+from shelfstat.functions.csv_text import cell_at, csv_cells, csv_records, first_record, strip_bom
+from shelfstat.functions.numbers import (
+    float_value,
+    formatted_number,
+    nonempty,
+    plain_float,
+    plain_int,
+    whole_int_value,
+)
 from shelfstat.schema import (
     EXPORT_COLUMNS,
     FLOAT_COLUMNS,
@@ -62,28 +71,31 @@ def read_export_files(spark: SparkSession, path: str, stream: bool = False, glob
     )
 
 
-def _records(exports: DataFrame) -> Column:
-    return csv_records(strip_bom(F.col("body")))
+def add_input_arguments(parser: ArgumentParser) -> None:
+    """The options that name the catalog exports of a command line."""
+    parser.add_argument("--input", required=True, help="export table (Parquet), or a CSV file or folder")
+    parser.add_argument("--input-format", choices=["table", "csv"], default="table")
 
 
-def export_headers(exports: DataFrame) -> DataFrame:
-    """Per file: its header cells (byte-order mark dropped) and record count."""
-    recs = _records(exports)
-    return exports.select(
-        *EXPORT_KEYS,
-        csv_cells(F.get(recs, 0)).alias("header"),
-        F.greatest(F.size(recs) - 1, F.lit(0)).cast("long").alias("records"),
-    )
+def open_exports(spark: SparkSession, path: str, input_format: str = "table") -> DataFrame:
+    """An exports DataFrame from a Parquet table, or from a CSV file or a folder of them."""
+    return read_export_files(spark, path) if input_format == "csv" else spark.read.parquet(path)
 
 
-def export_records(exports: DataFrame) -> DataFrame:
+def _records() -> Column:
+    return csv_records(strip_bom(F.col("body")))
+
+
+def export_records(exports: DataFrame, first: int | None = None) -> DataFrame:
     """One row per data record: the file keys, the file's ``header`` cells,
-    ``record_no`` (1-based position after the header) and the record's ``cells``."""
-    recs = _records(exports)
+    ``record_no`` (1-based position after the header) and the record's ``cells``;
+    of every file only the ``first`` records, if given."""
+    recs = _records()
+    count = F.greatest(F.size(recs) - 1, F.lit(0))
     staged = exports.select(
         *EXPORT_KEYS,
         csv_cells(F.get(recs, 0)).alias("header"),
-        F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0))).alias("_data"),
+        F.slice(recs, 2, count if first is None else F.least(count, F.lit(first))).alias("_data"),
     )
     exploded = staged.select(
         *EXPORT_KEYS, "header", F.posexplode("_data").alias("_pos", "_record")
@@ -149,14 +161,28 @@ def records_by_name(records: DataFrame, columns: list[str] | None = None) -> Dat
     return records.select("file_id", "record_no", *fields)
 
 
-def preview(records: DataFrame, n: int = 5) -> DataFrame:
+def conformed(exports: DataFrame) -> DataFrame:
+    """Typed product rows whatever a file's column order and number style.
+
+    Fields bind by header name.  Numbers may have currency signs, thousands separators,
+    spaces and a percent sign; ``17421.0`` is a whole count.  Missing-value tokens and
+    cells that are no number are null."""
+    text = records_by_name(export_records(exports), PRODUCT_COLUMNS)
+    numbers = {c: formatted_number(F.col(c)) for c in NUMERIC_COLUMNS}
+    typed = [float_value(numbers[c]).alias(c) for c in FLOAT_COLUMNS]
+    typed += [whole_int_value(numbers[c]).alias(c) for c in INT_COLUMNS]
+    return text.select("file_id", "record_no", *STRING_COLUMNS, *typed)
+
+
+def preview(exports: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` records of every file, as text under the header names."""
-    return records_by_name(records.where(F.col("record_no") <= n))
+    return records_by_name(export_records(exports, first=n))
 
 
 def record_counts(exports: DataFrame) -> DataFrame:
     """Number of data records per file (quoted line breaks and blank lines do not count)."""
-    return export_headers(exports).select("file_id", "file_name", "records")
+    count = F.greatest(F.size(_records()) - 1, F.lit(0)).cast("long")
+    return exports.select("file_id", "file_name", count.alias("records"))
 
 
 def header_check(exports: DataFrame, expected: list[str] | None = None) -> DataFrame:
@@ -172,7 +198,8 @@ def header_check(exports: DataFrame, expected: list[str] | None = None) -> DataF
         for i, name in enumerate(expected)
     ]
     first = F.coalesce(*mismatch).cast("int")
-    return export_headers(exports).select(
+    headers = exports.select("file_id", "file_name", csv_cells(first_record(strip_bom(F.col("body")))).alias("header"))
+    return headers.select(
         "file_id", "file_name", first.isNull().alias("header_ok"), first.alias("first_mismatch")
     )
 

@@ -99,34 +99,3 @@ def inferred_scan(records: DataFrame) -> DataFrame:
     typed = [F.col(f"`{n}`").try_cast(types[n]).alias(n) if types[n] != "string" else F.col(f"`{n}`")
              for n in names]
     return text.select("file_id", "record_no", *typed)
-
-
-def per_file_numeric_positions(records: DataFrame) -> DataFrame:
-    """Per file: for each header position, whether every present cell is a number
-    (``int``, ``double``) or not (``string``), as one array per file.
-
-    A grouped aggregate with partial aggregation; the result has one row per file."""
-    cells = F.col("cells")
-    width = F.size("header")
-    positions = F.sequence(F.lit(0), F.greatest(width - 1, F.lit(0)))
-    per_cell = records.where(F.size("header") > 0).select(
-        "file_id",
-        F.posexplode(F.transform(positions, lambda i: without_tokens(F.get(cells, i)))).alias("pos", "v"),
-    )
-    v = F.col("v")
-    kinds = per_cell.groupBy("file_id", "pos").agg(
-        F.count(v).alias("n"),
-        F.bool_and(v.isNull() | (v.rlike(PLAIN_INTEGER) & v.try_cast("bigint").isNotNull())).alias("is_int"),
-        F.bool_and(v.isNull() | v.rlike(PLAIN_DECIMAL)).alias("is_dec"),
-    )
-    kind = (
-        F.when(F.col("n") == 0, "string")
-        .when(F.col("is_int"), "int")
-        .when(F.col("is_dec"), "double")
-        .otherwise("string")
-    )
-    return kinds.groupBy("file_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", kind.alias("kind")))), lambda s: s["kind"]
-        ).alias("kinds")
-    )

@@ -1,9 +1,10 @@
 """Publish job: every raw catalog record as one timestamped JSON message, paced.
 
-1. **Stage.**  The export records are written once as Parquet with at most
-   ``records_per_file`` rows per file, each with its file's header, cells and
-   per-file inferred column kinds.  A finished staging folder is reused on a
-   restart: new file names would be published again.
+1. **Stage.**  Export records are written as Parquet with at most
+   ``records_per_file`` rows per file, each with its file's header, its cells and
+   which columns of the file are numeric.  A later run adds the records that the
+   folder doesn't hold yet: those of new exports, and the rest of an export whose
+   staging was stopped.
 2. **Publish.**  A file stream over the staged files takes at most
    ``files_per_trigger`` files per micro-batch, which bounds the records sent
    per batch.  Each record becomes one keyless message: a JSON object with
@@ -14,7 +15,8 @@
    Parquet message folder (exactly once through the file sink's log) or Kafka
    (at least once).  The checkpoint makes a restart resume where it stopped.
 3. **Progress.**  Every micro-batch logs how many records were sent out of the
-   staged total.
+   staged total.  With a message folder the count goes on where earlier runs
+   stopped; with Kafka it starts anew in each run.
 """
 
 from __future__ import annotations
@@ -26,15 +28,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from shelfstat.functions.csv_text import csv_cells, csv_records, strip_bom
 from shelfstat.functions.events import send_time
-from shelfstat.sources.exports import export_records, without_tokens
-from shelfstat.sources.inference import per_file_numeric_positions
+from shelfstat.schema import NUMERIC_COLUMNS
+from shelfstat.sources.exports import add_input_arguments, open_exports, record_counts, without_tokens
 from shelfstat.workspace import source_key
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TOPIC = "catalog-product-feed"
 
+# A number as JSON writes it: no plus sign and no leading zeros.
+JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+
+STAGED_SCHEMA = (
+    "file_id BIGINT, record_no INT, file_name STRING, records BIGINT, "
+    "header ARRAY<STRING>, numeric ARRAY<BOOLEAN>, cells ARRAY<STRING>"
+)
+
 
 def json_literal(c: Column) -> Column:
     """``c`` as a JSON string literal, or ``null``."""
@@ -42,67 +53,101 @@ def json_literal(c: Column) -> Column:
     return F.substr(s, F.lit(2), F.length(s) - 2)
 
 
-def _value(cell: Column, kind: Column) -> Column:
-    v = without_tokens(cell)
-    number = F.when(kind == "int", v.try_cast("bigint").cast("string")).when(
-        kind == "double", json_literal(v.try_cast("double"))
-    )
-    return F.when(v.isNull(), F.lit("null")).otherwise(F.coalesce(number, json_literal(v)))
-
-
-def message_json(header: Column, cells: Column, kinds: Column, stamp: Column) -> Column:
-    """The JSON object text of one record."""
+def message_json(header: Column, cells: Column, numeric: Column, stamp: Column) -> Column:
+    """The JSON object text of one record; numeric cells keep their digits."""
     positions = F.filter(
         F.sequence(F.lit(0), F.size(header) - 1),
         lambda i: F.lower(F.trim(F.get(header, i))) != F.lit("timestamp"),
     )
-    pairs = F.transform(
-        positions,
-        lambda i: F.concat(
-            json_literal(F.get(header, i)), F.lit(":"),
-            _value(F.get(cells, i), F.coalesce(F.get(kinds, i), F.lit("string"))),
-        ),
-    )
+
+    def value(i: Column) -> Column:
+        v = without_tokens(F.get(cells, i))
+        return F.when(v.isNull(), F.lit("null")).when(F.get(numeric, i), v).otherwise(json_literal(v))
+
+    pairs = F.transform(positions, lambda i: F.concat(json_literal(F.get(header, i)), F.lit(":"), value(i)))
     members = F.array_append(pairs, F.concat(F.lit('"timestamp":'), json_literal(stamp)))
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def staged_records(exports: DataFrame) -> DataFrame:
-    """Every export record with its file's header, cells and column kinds."""
-    records = export_records(exports).where(F.size("header") > 0)
-    kinds = per_file_numeric_positions(records)
-    return records.select("file_id", "record_no", "header", "cells").join(kinds, "file_id", "left")
+    """Every export record with its file's header, record count and numeric columns.
+
+    A column is numeric if it is one of the numeric product fields and all its present cells
+    in the file are JSON numbers.  Other fields are text, so an identifier such as ``007``
+    stays as it is.  All is found within the file's own row, without a shuffle."""
+    lines = F.col("lines")
+    cut = exports.select("file_id", "file_name", csv_records(strip_bom(F.col("body"))).alias("lines"))
+    split = cut.where(F.size(lines) > 1).select(
+        "file_id", "file_name",
+        csv_cells(F.get(lines, 0)).alias("header"),
+        F.transform(F.slice(lines, 2, F.size(lines) - 1), csv_cells).alias("rows"),
+    )
 
+    def all_numbers(name: Column, i: Column) -> Column:
+        cells = F.transform(F.col("rows"), lambda row: without_tokens(F.get(row, i)))
+        numbers = F.forall(cells, lambda c: c.isNull() | c.rlike(JSON_NUMBER))
+        return F.when(F.lower(F.trim(name)).isin(*NUMERIC_COLUMNS), numbers).otherwise(False)
 
-def _staged(spark: SparkSession, staging: str) -> bool:
+    described = split.select(
+        "file_id", "file_name", F.size("rows").cast("long").alias("records"), "header",
+        F.transform("header", all_numbers).alias("numeric"), F.posexplode("rows").alias("pos", "cells"),
+    )
+    return described.select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "file_name", "records", "header", "numeric", "cells"
+    )
+
+
+def read_staged(spark: SparkSession, staging: str) -> DataFrame | None:
+    """The staged records, or None before the first run."""
     try:
-        spark.read.text(f"{staging}/_SUCCESS")
-        return True
+        return spark.read.schema(STAGED_SCHEMA).parquet(staging)
     except AnalysisException:
-        return False
+        return None
 
 
 def stage(spark: SparkSession, exports: DataFrame, staging: str, records_per_file: int = 1000) -> int:
-    """Write the staging folder unless a finished one exists; return the record total."""
-    if not _staged(spark, staging):
-        (
-            staged_records(exports)
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", str(records_per_file))
-            .parquet(staging)
+    """Add the records that the staging folder doesn't hold yet; return its record total."""
+    staged = read_staged(spark, staging)
+    if staged is None:
+        missing = staged_records(exports)
+    else:
+        held = staged.groupBy("file_id").agg(F.count("*").alias("held"), F.max("records").alias("records"))
+        whole = held.where(F.col("held") == F.col("records")).select("file_id")
+        missing = staged_records(exports.join(whole, "file_id", "left_anti")).join(
+            staged.select("file_id", "record_no"), ["file_id", "record_no"], "left_anti"
         )
-    return spark.read.parquet(staging).count()
+    missing.write.mode("append").option("maxRecordsPerFile", str(records_per_file)).parquet(staging)
+    return spark.read.schema(STAGED_SCHEMA).parquet(staging).count()
 
 
 def messages(staged: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Keyless messages (``topic``, ``value``) for staged records, stamped now."""
-    body = message_json(F.col("header"), F.col("cells"), F.col("kinds"), send_time())
-    return staged.select(F.lit(topic).alias("topic"), body.cast("binary").alias("value"))
+    """Keyless messages (``topic``, ``value``) for staged records, stamped now.
+
+    ``file_id`` tells a message folder's readers where a message comes from; Kafka ignores it."""
+    body = message_json(F.col("header"), F.col("cells"), F.col("numeric"), send_time())
+    return staged.select(F.lit(topic).alias("topic"), body.cast("binary").alias("value"), "file_id")
+
+
+def sent_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that a message folder holds; none before the first run."""
+    schema = "topic STRING, value BINARY, file_id BIGINT"
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def publish_progress(spark: SparkSession, exports: DataFrame, folder: str) -> DataFrame:
+    """Per export file its data records, and how many of them the message folder holds."""
+    sent = sent_messages(spark, folder).groupBy("file_id").agg(F.count("*").alias("sent"))
+    return record_counts(exports).join(sent, "file_id", "left").select(
+        "file_id", "file_name", "records", F.coalesce("sent", F.lit(0).cast("long")).alias("sent")
+    )
 
 
 class _Progress(StreamingQueryListener):
-    def __init__(self, query_name: str, total: int, topic: str):
-        self.query_name, self.total, self.topic, self.sent = query_name, total, topic, 0
+    def __init__(self, query_name: str, total: int, topic: str, sent: int):
+        self.query_name, self.total, self.topic, self.sent = query_name, total, topic, sent
 
     def onQueryStarted(self, event):
         pass
@@ -129,7 +174,7 @@ def publish(
     sink_options: dict | None = None,
     topic: str = DEFAULT_TOPIC,
     records_per_file: int = 1000,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 16,
     trigger: dict | None = None,
 ) -> tuple[StreamingQuery, int, StreamingQueryListener]:
     """Stage the records and start publishing them.
@@ -140,24 +185,23 @@ def publish(
     For Kafka pass ``sink_format="kafka"`` and ``sink_options`` with
     ``kafka.bootstrap.servers``; ``topic`` goes into each message.  For a folder
     pass ``sink_options={"path": folder}``."""
+    options = sink_options or {}
     total = stage(spark, exports, staging, records_per_file)
     stream = (
-        spark.readStream.schema(spark.read.parquet(staging).schema)
-        .option("maxFilesPerTrigger", str(files_per_trigger))
-        .parquet(staging)
+        spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(staging)
     )
     name = f"publish_{source_key(checkpoint)}"
-    listener = _Progress(name, total, topic)
+    sent = sent_messages(spark, options["path"]).count() if sink_format == "parquet" else 0
+    listener = _Progress(name, total, topic, sent)
     spark.streams.addListener(listener)
     writer = (
         messages(stream, topic)
         .writeStream.queryName(name)
         .format(sink_format)
+        .options(**options)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    for k, v in (sink_options or {}).items():
-        writer = writer.option(k, v)
     return writer.start(), total, listener
 
 
@@ -178,7 +222,7 @@ def main(argv: list[str] | None = None) -> None:
     import argparse
 
     p = argparse.ArgumentParser(description="Publish every catalog record as one JSON message, paced.")
-    p.add_argument("--source", required=True, help="export table (Parquet)")
+    add_input_arguments(p)
     p.add_argument("--topic", default=DEFAULT_TOPIC)
     p.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
     p.add_argument("--staging", help="staging folder (default: <checkpoint>/staging)")
@@ -186,7 +230,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--path", help="message folder, for a folder sink")
     p.add_argument("--servers", help="kafka.bootstrap.servers, for a Kafka sink")
     p.add_argument("--records-per-file", type=int, default=1000)
-    p.add_argument("--files-per-trigger", type=int, default=1)
+    p.add_argument("--files-per-trigger", type=int, default=16)
     p.add_argument("--interval", help="processing-time trigger such as '1 second' (default: all available, then stop)")
     args = p.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
@@ -199,7 +243,7 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"processingTime": args.interval} if args.interval else {"availableNow": True}
     query, total, listener = publish(
         spark,
-        spark.read.parquet(args.source),
+        open_exports(spark, args.input, args.input_format),
         staging=args.staging or f"{args.checkpoint.rstrip('/')}/staging",
         checkpoint=f"{args.checkpoint.rstrip('/')}/query",
         sink_format=args.sink_format,
