@@ -84,7 +84,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     found = warc.read_archives(warc.write_archives(read_table(spark, tables, "pages")))
     number = F.length(F.lit(warc.RECORD_ID)) + 1
     return found.select(
-        F.substring("record_id", number, F.length("record_id")).cast("long").alias("page_id"),
+        F.substring("record_id", number, F.length("record_id")).try_cast("long").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
         F.substring("refers_to", number, F.length("refers_to")).cast("long").alias("refers_to"),
     )

@@ -33,7 +33,7 @@ RECORD_ID = "urn:record:"
 
 
 def mark_revisits(pages: DataFrame, key: str, content: str, least_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """``key`` and ``refers_to`` of the rows whose payload another one stores.
+    """``key``, ``digest`` and ``refers_to`` of the rows whose payload another one stores.
 
     Of equal payloads of at least ``least_bytes`` bytes, the row with the largest key stores
     it.  Only digests and keys move, and copies are counted in every task first."""
@@ -42,16 +42,16 @@ def mark_revisits(pages: DataFrame, key: str, content: str, least_bytes: int = R
         F.col("n") >= least_bytes
     ).select("_key", "digest")
     stored = digests.groupBy("digest").agg(F.max("_key").alias("refers_to"), F.min("_key").alias("low")).where("low < refers_to")
-    return digests.join(stored, "digest").where("_key < refers_to").select(F.col("_key").alias(key), "refers_to").distinct()
+    return digests.join(stored, "digest").where("_key < refers_to").select(F.col("_key").alias(key), "digest", "refers_to").distinct()
 
 
-def record(key: int, uri: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(key: int | None, uri: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One record as a gzip member.  A revisit keeps the HTTP header, with the payload's
     length, and leaves the payload out."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    header = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{RECORD_ID}{key}>"]
+    header = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{RECORD_ID}{'' if key is None else key}>"]
     if uri:
         header.append("WARC-Target-URI: " + " ".join(uri.split()))
     header += ["WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}"]
@@ -66,7 +66,9 @@ def record(key: int, uri: str | None, payload: bytes, refers_to: int | None) ->
 def write_archives(pages: DataFrame, key: str = "page_id", uri: str = "url", content: str = "html") -> DataFrame:
     """Write a record for every row, one archive for each task, and list the archives.
 
-    ``key`` must be a whole number.  Payloads are the texts in UTF-8; a null one is empty.
+    ``key`` must be a whole number; the identifier of a row without one ends early, and such
+    a row always stores its payload.  Rows with the same key may differ in their payloads.
+    Payloads are the texts in UTF-8; a null one is empty.
     Returns ``path`` and ``bytes``; archives of lost or repeated attempts are not listed."""
     folder = new_folder(pages.sparkSession, "archives")
 
@@ -83,7 +85,8 @@ def write_archives(pages: DataFrame, key: str = "page_id", uri: str = "url", con
         if size:
             yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([size], pa.int64())], names=["path", "bytes"])
 
-    rows = pages.select(key, uri, content).join(mark_revisits(pages, key, content), key, "left").select(key, uri, content, "refers_to")
+    own = pages.select(key, uri, content, F.sha1(F.coalesce(F.col(content), F.lit("")).cast("binary")).alias("digest"))
+    rows = own.join(mark_revisits(pages, key, content), [key, "digest"], "left").select(key, uri, content, "refers_to")
     return written(rows.mapInArrow(write, "path string, bytes long"), "archive-list")
 
 

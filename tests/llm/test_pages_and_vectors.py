@@ -30,6 +30,17 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.where("false"))).count() == 0
 
 
+def test_repeated_and_missing_keys_keep_their_payloads(spark):
+    shared, other = "a" * 2000, "b" * 2000
+    rows = [(1, "u", shared), (1, "u", other), (2, "u", shared), (None, "u", shared), (3, "u", other), (3, "u", other)]
+    found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    digest = {text: hashlib.sha1(text.encode()).hexdigest() for text in (shared, other)}
+    assert sorted((r.record_id.removeprefix(warc.RECORD_ID), r.payload_digest, r.refers_to or "") for r in found) == sorted([
+        ("1", digest[shared], f"{warc.RECORD_ID}2"), ("1", digest[other], f"{warc.RECORD_ID}3"), ("2", digest[shared], ""),
+        ("", digest[shared], ""), ("3", digest[other], ""), ("3", digest[other], ""),
+    ])
+
+
 def test_the_longest_rule_decides(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/")]
     expected = {
