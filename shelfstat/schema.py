@@ -73,6 +73,3 @@ SUMMARY_SCHEMA_DDL = (
 TOP_N = 20
 RATING_ABOVE = 4.5
 RATING_COUNT_ABOVE = 35000
-
-# The largest category of the catalog, used as the default partition to read back.
-HOT_CATEGORY = "Electronics|Cables&Adapters|USBCables"
