@@ -69,7 +69,8 @@ class TermFinder:
         while waiting:
             state = waiting.pop()
             row = steps[numbers[state]]
-            for letter in range(OTHER, len(row)):
+            # A letter that no node of the state expects leads where OTHER does.
+            for letter in sorted({OTHER}.union(*(children[node] for node, _ in state))):
                 reached = set()
                 for node, edits in state:
                     reached.add((node, edits + 1))  # a letter too many
@@ -83,6 +84,8 @@ class TermFinder:
                     hits = [(e, ends[n]) for n, e in target if n in ends and e <= allowed_edits(terms[ends[n]])]
                     edits, term = min(hits, default=(0, -1))
                     found.append((term, edits))
+                if letter == OTHER:
+                    row[OTHER:] = numbers[target]
                 row[letter] = numbers[target]
         self.steps = np.stack(steps)
         self.term_of, self.edits_of = np.array(found).T

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from shelfstat.llm.batches import schema_of, slices
 from shelfstat.llm.lexicon import term_finder
 
-# Labelled documents that terms and weights are learnt from, at most.  They are drawn by a
-# hash of their key, so the choice is random and repeatable.
+# Distinct labelled texts that terms and weights are learnt from, at most.  They are drawn by
+# their hash, so the choice is random and repeatable.
 FIT_DOCUMENTS = 10_000
 # A term is in so many toxic documents at least, and so large a share of the documents that
 # hold it is toxic.
 TERM_DOCUMENTS, TERM_PRECISION = 3, 0.8
-MAX_TERMS = 200
 REJECT_SCORE = 0.3
 
 CONTEXT_CHARS = 60
@@ -82,20 +81,16 @@ def features(texts: list[str | None], terms: tuple[str, ...]) -> np.ndarray:
 
 
 def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[str, ...]:
-    """Words that tell toxic documents from others, the most telling first."""
-    toxic = F.count_if(F.col(label) == 1)
-    totals = labelled.agg(toxic, F.count("*")).first()
-    if not totals[0]:
-        return ()
+    """All words that tell toxic documents from others, in alphabetical order.
+
+    Every row counts, so copies of a text should be one row."""
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
-    lift = F.col("toxic") / F.col("docs") * (totals[1] / totals[0])
     telling = (
         labelled.select(label, F.explode(words).alias("word")).where(F.length("word").between(4, 30))
-        .groupBy("word").agg(toxic.alias("toxic"), F.count("*").alias("docs"))
+        .groupBy("word").agg(F.count_if(F.col(label) == 1).alias("toxic"), F.count("*").alias("docs"))
         .where((F.col("toxic") >= TERM_DOCUMENTS) & (F.col("toxic") >= TERM_PRECISION * F.col("docs")))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "word").limit(MAX_TERMS)
     )
-    return tuple(r.word for r in telling.collect())
+    return tuple(sorted(r.word for r in telling.select("word").collect()))
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -116,15 +111,20 @@ def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Learn from documents with a label of 0 or 1, ``fit_documents`` of them at most.
+    """Learn from documents with a label of 0 or 1, ``fit_documents`` distinct texts at most.
 
-    Without labels every document gets the same low score."""
+    Copies count as one text, toxic if any of them is labelled so: else the ordinary words of
+    a toxic text that is repeated often would pass for abusive terms.  Without labels every
+    document gets the same low score."""
+    texts = docs.select(key, F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
+    judged = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_toxic"))
     chosen = (
-        labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_toxic"))
-        .orderBy(F.xxhash64(key), key).limit(fit_documents)
+        texts.join(judged, key).groupBy("_hash").agg(F.min(key).alias(key), F.max("_toxic").alias("_toxic"))
+        .orderBy("_hash").limit(fit_documents)
     )
-    # At most fit_documents rows of a key and a number: small enough for every task.
-    labelled = docs.select(key, F.col(text).alias("_text")).join(F.broadcast(chosen), key).select("_text", "_toxic").cache()
+    # At most fit_documents rows of a key and two numbers: small enough for every task.
+    found = texts.join(F.broadcast(chosen), [key, "_hash"])
+    labelled = found.dropDuplicates(["_hash"]).select("_text", "_toxic").cache()
     terms = learn_terms(labelled, "_text", "_toxic")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
