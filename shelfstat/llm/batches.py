@@ -18,6 +18,24 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.R
             yield batch.slice(start, rows)
 
 
+def by_size(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """The first column and the texts of the second one, in parts of about so many characters.
+
+    A part ends with the text that fills it, so texts stay whole."""
+    keys, texts, size = [], [], 0
+    for batch in slices(batches):
+        start, values = 0, batch.column(1).to_pylist()
+        for end, value in enumerate(values, 1):
+            size += len(value or "")
+            if size >= chars:
+                yield pa.concat_arrays([*keys, batch.column(0)[start:end]]), texts + values[start:end]
+                keys, texts, size, start = [], [], 0, end
+        keys.append(batch.column(0)[start:])
+        texts += values[start:]
+    if texts:
+        yield pa.concat_arrays(keys), texts
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
     """Neighbouring rows that agree in their first ``keys`` columns, as (values, parts).
 

@@ -4,6 +4,7 @@ Every function takes a session and the folder that holds the tables as ``NAME.pa
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm import (
     bpe,
+    decontamination,
     exact_search,
     line_dedup,
     packing,
     projected_search,
     shingle_join,
+    token_alignment,
     token_files,
     toxicity,
     url_filter,
+    vector_codes,
     warc,
 )
 from shelfstat.sources.tables import read_table
@@ -117,3 +121,35 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_spread_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, freed of lines that spread over many sites."""
     return line_dedup.remove_spread_lines(read_table(spark, tables, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document lies in passages of ten words that benchmark items hold too."""
+    found = decontamination.benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error and that of its whole label."""
+    codes = vector_codes.compress(read_table(spark, tables, "embeddings"))
+    entries = ",".join(str(x) for codebook in codes.codebooks for x in codebook.ravel().tolist())
+    by_label = codes.rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level vocabulary and one of pieces cut every document, token by token."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(
+        read_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
