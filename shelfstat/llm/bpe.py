@@ -163,12 +163,13 @@ class Encoder:
             plain = [c for c in plain if not self.unusual.search(c)]
         words = self.pattern.findall("\n".join(plain).lower())
         self.known.update(zip(plain, self.encode_words(" ".join(words).encode("utf-8"), len(plain)), strict=True))
-        for chunk in unusual:
-            pieces = [p for p in (self.added_pattern.split(chunk) if self.added_pattern else [chunk]) if p]
-            self.known[chunk] = b"".join(
-                self.added[p].to_bytes(4, "little") if p in self.added else self.encode_words(self.words(p), 1)[0]
-                for p in pieces
-            )
+        # Other characters are normalised chunk by chunk, but merged together.
+        split = {c: [p for p in (self.added_pattern.split(c) if self.added_pattern else [c]) if p] for c in unusual}
+        found = {p: self.words(p) for pieces in split.values() for p in pieces if p not in self.added}
+        spelled = [p for p, words in found.items() if words]
+        ids = dict.fromkeys(found, b"") | {p: i.to_bytes(4, "little") for p, i in self.added.items()}
+        ids.update(zip(spelled, self.encode_words(b" \n ".join(map(found.get, spelled)), len(spelled)), strict=True))
+        self.known.update((chunk, b"".join(map(ids.__getitem__, pieces))) for chunk, pieces in split.items())
 
     def words(self, piece: str) -> bytes:
         """The words of a piece of any characters, split by the library's own rules."""

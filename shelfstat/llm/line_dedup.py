@@ -10,7 +10,7 @@ Everything is a DataFrame operation: sketches, counts and joins run inside the J
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A line on this many sites is boilerplate.
@@ -23,6 +23,14 @@ SKETCH_BITS = 12
 NEAR = 0.1
 
 
+# What may surround a line without making it another one; a line feed ends it.
+BLANKS = " \t\r\x0b\x0c"
+
+
+def trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(BLANKS))
+
+
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``line`` and ``first_doc`` of the lines on at least ``min_sites`` sites.
 
@@ -50,7 +58,7 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars:
     under ``min_chars`` characters after trimming.  The document with the smallest key keeps
     a line.  A document whose lines all go keeps its row, with an empty text."""
     docs = docs.drop("lines_removed")
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+    trimmed = F.transform(F.split(text, "\n"), trimmed)
     long_enough = F.array_distinct(F.filter(trimmed, lambda line: F.length(line) >= min_chars))
     lines = docs.select(
         F.col(key).alias("doc"), F.col(site).cast("string").alias("site"), F.explode(long_enough).alias("_line")
@@ -60,7 +68,7 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars:
         lines.join(spread, "line").where("doc > first_doc").groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("line").alias("_gone"))
     )
-    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_gone", F.xxhash64(F.trim(line))))
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_gone", F.xxhash64(trimmed(line))))
     joined = docs.join(gone, F.col(key) == F.col("_doc"), "left").withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
     removed = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size("_kept"))
     return joined.select(

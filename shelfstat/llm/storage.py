@@ -23,6 +23,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """A short list of long work, dealt to as many tasks as the session's shuffles have.  With
+    a number given, adaptive execution does not merge its small partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def create(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``folder``, which then exists, and the path of a file in it."""
     system, path = fs.FileSystem.from_uri(folder)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.batches import schema_of, slices
 from shelfstat.llm.bpe import encoder
-from shelfstat.llm.storage import create, new_folder, open_input, written
+from shelfstat.llm.storage import create, new_folder, open_input, spread, written
 
 BLOCK_BYTES = 8 << 20
 
@@ -94,10 +94,10 @@ def count_tokens(files: DataFrame, end_id: int, width: int = 2, block_bytes: int
             )
 
     blocks = (
-        files.select("path").repartition("path").mapInArrow(sizes, "path string, size long").where("size > 0")
+        spread(files.select("path"), "path").mapInArrow(sizes, "path string, size long").where("size > 0")
         .select("path", "size", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(step))).alias("start"))
     )
-    found = blocks.repartition("path", "start").mapInArrow(scan, "path string, start long, lengths array<long>, last long")
+    found = spread(blocks, "path", "start").mapInArrow(scan, "path string, start long, lengths array<long>, last long")
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
         "path",

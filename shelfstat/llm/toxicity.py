@@ -86,7 +86,7 @@ def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -
     Every row counts, so copies of a text should be one row."""
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
     telling = (
-        labelled.select(label, F.explode(words).alias("word")).where(F.length("word").between(4, 30))
+        labelled.select(label, F.explode(words).alias("word")).where("word != ''")
         .groupBy("word").agg(F.count_if(F.col(label) == 1).alias("toxic"), F.count("*").alias("docs"))
         .where((F.col("toxic") >= TERM_DOCUMENTS) & (F.col("toxic") >= TERM_PRECISION * F.col("docs")))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.llm.batches import slices
-from shelfstat.llm.storage import create, new_folder, open_input, written
+from shelfstat.llm.storage import create, new_folder, open_input, spread, written
 
 # How a gzip member with deflated content begins.
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -94,7 +94,7 @@ class ArchiveWindow:
     """The bytes of an archive from a position on, read as they are needed."""
 
     def __init__(self, file, start: int):
-        self.file, self.start, self.data = file, start, b""
+        self.file, self.start, self.data = file, start, bytearray()
 
     def more(self) -> bool:
         part = self.file.read_at(READ_BYTES, self.start + len(self.data)) if self.start + len(self.data) < self.file.size() else b""
@@ -102,7 +102,7 @@ class ArchiveWindow:
         return bool(part)
 
     def skip(self, n: int) -> None:
-        self.data = self.data[n:]
+        del self.data[:n]
         self.start += n
 
     def unpack(self) -> tuple[bytes, int] | None:
@@ -189,4 +189,4 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start")
     ranges = archives.where("bytes > 0").select("path", "bytes", start).select("path", "start", F.least("bytes", F.col("start") + split_bytes).alias("end"))
     schema = "record_id string, record_type string, uri string, payload_digest string, payload_bytes long, refers_to string, payload binary"
-    return ranges.repartition("path", "start").mapInArrow(read, schema)
+    return spread(ranges, "path", "start").mapInArrow(read, schema)
