@@ -58,8 +58,8 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars:
     under ``min_chars`` characters after trimming.  The document with the smallest key keeps
     a line.  A document whose lines all go keeps its row, with an empty text."""
     docs = docs.drop("lines_removed")
-    trimmed = F.transform(F.split(text, "\n"), trimmed)
-    long_enough = F.array_distinct(F.filter(trimmed, lambda line: F.length(line) >= min_chars))
+    each = F.transform(F.split(text, "\n"), trimmed)
+    long_enough = F.array_distinct(F.filter(each, lambda line: F.length(line) >= min_chars))
     lines = docs.select(
         F.col(key).alias("doc"), F.col(site).cast("string").alias("site"), F.explode(long_enough).alias("_line")
     ).select(F.xxhash64("_line").alias("line"), "doc", "site")
