@@ -71,8 +71,7 @@ def category_summary_per_export(spark: SparkSession, root: str) -> DataFrame:
 
 def conformed_with_time(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of exports of any number style and column order, with their export time."""
-    exports = read_exports(spark, root)
-    return ex.conformed(exports).join(exports.select("file_id", "exported_at"), "file_id")
+    return ex.conformed(read_exports(spark, root), keys=("file_id", "exported_at", "record_no"))
 
 
 def export_category_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -147,7 +147,7 @@ def without_tokens(text: Column) -> Column:
     return F.when(~is_missing_token(text), text)
 
 
-def records_by_name(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def records_by_name(records: DataFrame, columns: list[str] | None = None, keys: tuple[str, ...] = ("file_id", "record_no")) -> DataFrame:
     """Each record's cells under the header names, compared case-insensitively,
     so a file with reordered columns is read correctly.  Missing-value tokens
     and absent cells are null; cells beyond the header are dropped."""
@@ -158,20 +158,20 @@ def records_by_name(records: DataFrame, columns: list[str] | None = None) -> Dat
         pos = F.array_position(F.transform(h, lambda x: F.lower(F.trim(x))), F.lit(name)).cast("int") - 1
         cell = F.when(pos >= 0, F.get(c, pos))
         fields.append(without_tokens(cell).alias(name))
-    return records.select("file_id", "record_no", *fields)
+    return records.select(*keys, *fields)
 
 
-def conformed(exports: DataFrame) -> DataFrame:
-    """Typed product rows whatever a file's column order and number style.
+def conformed(exports: DataFrame, keys: tuple[str, ...] = ("file_id", "record_no")) -> DataFrame:
+    """Typed product rows whatever a file's column order and number style, after their ``keys``.
 
     Fields bind by header name.  Numbers may have currency signs, thousands separators,
     spaces and a percent sign; ``17421.0`` is a whole count.  Missing-value tokens and
     cells that are no number are null."""
-    text = records_by_name(export_records(exports), PRODUCT_COLUMNS)
+    text = records_by_name(export_records(exports), PRODUCT_COLUMNS, keys)
     numbers = {c: formatted_number(F.col(c)) for c in NUMERIC_COLUMNS}
     typed = [float_value(numbers[c]).alias(c) for c in FLOAT_COLUMNS]
     typed += [whole_int_value(numbers[c]).alias(c) for c in INT_COLUMNS]
-    return text.select("file_id", "record_no", *STRING_COLUMNS, *typed)
+    return text.select(*keys, *STRING_COLUMNS, *typed)
 
 
 def preview(exports: DataFrame, n: int = 5) -> DataFrame:

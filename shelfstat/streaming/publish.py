@@ -75,12 +75,17 @@ def staged_records(exports: DataFrame) -> DataFrame:
     A column is numeric if it is one of the numeric product fields and all its present cells
     in the file are JSON numbers.  Other fields are text, so an identifier such as ``007``
     stays as it is.  All is found within the file's own row, without a shuffle."""
+
+    def once(files: DataFrame, **found: Column) -> DataFrame:
+        """``files`` with further columns that a generator computes, once for each file: the
+        optimiser would move a plain projection behind the split into records."""
+        return files.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in found.items())))))
+
     lines = F.col("lines")
-    cut = exports.select("file_id", "file_name", csv_records(strip_bom(F.col("body"))).alias("lines"))
-    split = cut.where(F.size(lines) > 1).select(
-        "file_id", "file_name",
-        csv_cells(F.get(lines, 0)).alias("header"),
-        F.transform(F.slice(lines, 2, F.size(lines) - 1), csv_cells).alias("rows"),
+    cut = once(exports.select("file_id", "file_name", "body"), lines=csv_records(strip_bom(F.col("body"))))
+    split = once(
+        cut.where(F.size(lines) > 1),
+        header=csv_cells(F.get(lines, 0)), rows=F.transform(F.slice(lines, 2, F.size(lines) - 1), csv_cells),
     )
 
     def all_numbers(name: Column, i: Column) -> Column:
@@ -88,9 +93,8 @@ def staged_records(exports: DataFrame) -> DataFrame:
         numbers = F.forall(cells, lambda c: c.isNull() | c.rlike(JSON_NUMBER))
         return F.when(F.lower(F.trim(name)).isin(*NUMERIC_COLUMNS), numbers).otherwise(False)
 
-    described = split.select(
-        "file_id", "file_name", F.size("rows").cast("long").alias("records"), "header",
-        F.transform("header", all_numbers).alias("numeric"), F.posexplode("rows").alias("pos", "cells"),
+    described = once(split, records=F.size("rows").cast("long"), numeric=F.transform("header", all_numbers)).select(
+        "file_id", "file_name", "records", "header", "numeric", F.posexplode("rows").alias("pos", "cells")
     )
     return described.select(
         "file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "file_name", "records", "header", "numeric", "cells"
@@ -106,7 +110,9 @@ def read_staged(spark: SparkSession, staging: str) -> DataFrame | None:
 
 
 def stage(spark: SparkSession, exports: DataFrame, staging: str, records_per_file: int = 1000) -> int:
-    """Add the records that the staging folder doesn't hold yet; return its record total."""
+    """Add the records that the staging folder doesn't hold yet; return its record total.
+
+    A ``file_id`` stands for one text: a corrected export needs an id of its own."""
     staged = read_staged(spark, staging)
     if staged is None:
         missing = staged_records(exports)

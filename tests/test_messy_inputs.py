@@ -26,8 +26,11 @@ def test_numbers_end_with_the_text(spark):
     ('{"product_id":"A"} junk}', None),
     ("{'product_id':'A'}", None),
     ('{"product_id":"A"}] [{"product_id":"B"}', None),
+    ('{"product_id":"A"},"x":{"b":1}', None),
+    ('{"product_id":"A"},"body":{"b":1}', None),
     ("null", None),
     ('\n {"product_id":"A"} ', "A"),
+    ('{"product_id":"A","x":{"b":1},"y":"}, z"}', "A"),
 ])
 def test_only_single_objects_decode(spark, body, decoded):
     row = decode_messages(spark.createDataFrame([(bytearray(body, "utf-8"),)], "value binary")).first()

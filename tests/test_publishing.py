@@ -106,3 +106,11 @@ def test_command_lines_take_csv_files(spark, scratch, tmp_path, capsys):
     catalog_run.main(["--input", f"{scratch}/in", "--output", f"{scratch}/run"])
     assert "a.csv: sent 2 of 2 records" in capsys.readouterr().out
     assert publish.sent_messages(spark, f"{scratch}/run/messages").count() == 3
+
+
+def test_columns_are_judged_once_for_each_file(spark):
+    """Behind the split into records no expression looks at all records of a file again."""
+    staged = publish.staged_records(_exports(spark, HEADER + "1,n,c,1.5,2,3,4.5,1\n"))
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    after_split, before = plan.split("posexplode", 1)
+    assert "forall" not in after_split and "forall" in before
