@@ -104,3 +104,37 @@ def reconciled(exported: DataFrame, fed: DataFrame) -> DataFrame:
         "product_id", status.alias("status"), differing.alias("differing_fields"),
         F.col("e.exported_at").alias("exported_at"), F.col("f.timestamp").alias("timestamp"),
     )
+
+
+def prices_at_export(exported: DataFrame, points: DataFrame) -> DataFrame:
+    """Each exported price beside the price that the feed held when the export was made.
+
+    ``exported`` has ``file_id``, ``record_no``, ``exported_at``, ``product_id`` and
+    ``discounted_price``; ``points`` has the feed's price at every send time of a product.
+    An as-of join by merged order: prices and exports of a product lie on one time line, and
+    each export takes the last price before it or at the same time.  Records of one product
+    and export are one point there, and a product's days are sorted apart from each other, so
+    neither a much exported nor a much reported product is one task's work."""
+    asked = exported.where("product_id IS NOT NULL").select("product_id", F.col("exported_at").alias("time")).distinct()
+    line = (
+        asked.withColumn("price", F.lit(None).cast("float"))
+        .unionByName(points.select("product_id", F.col("timestamp").alias("time"), F.col("discounted_price").alias("price")))
+        .withColumn("day", F.to_date("time"))
+    )
+    # A price at the time of an export counts, so a null price comes last.
+    within = Window.partitionBy("product_id", "day").orderBy("time", F.col("price").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    days = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    last_of_day = F.max_by("price", F.when(F.col("price").isNotNull(), F.col("time"))).alias("price")
+    earlier = line.groupBy("product_id", "day").agg(last_of_day).select(
+        "product_id", "day", F.last("price", ignorenulls=True).over(days).alias("earlier")
+    )
+    held = (
+        line.withColumn("feed_price", F.last("price", ignorenulls=True).over(within)).where("price IS NULL")
+        .join(earlier, ["product_id", "day"])
+        .select("product_id", F.col("time").alias("exported_at"), F.coalesce("feed_price", "earlier").alias("feed_price"))
+    )
+    same = F.col("discounted_price") == F.col("feed_price")
+    return exported.join(held, ["product_id", "exported_at"], "left").select(
+        "file_id", "record_no", "product_id", "discounted_price", "feed_price",
+        F.when(same.isNull(), "unknown").when(same, "same").otherwise("different").alias("status"),
+    )

@@ -90,3 +90,24 @@ def top_rated(
     if n < 0:
         raise ValueError(f"n must be non-negative, got {n}")
     return top_rated_candidates(df, rating_above, count_above).orderBy(*top_rated_order()).limit(n)
+
+
+def category_drilldown(df: DataFrame) -> DataFrame:
+    """The summary's metrics at every level of the category path (``A|B|C`` is also in ``A|B``
+    and ``A``), over the rows of the path itself and all below it.
+
+    Rows are summed per category first, so only one row per category is repeated for its
+    levels.  Means are over rows, not over subcategories."""
+    sums = df.groupBy("category").agg(
+        F.count("*").alias("rows"), F.count("product_id").alias("products"), F.sum("discounted_price").alias("price"),
+        F.sum("rating").alias("rating"), F.sum("rating_count").alias("ratings"),
+    )
+    names = F.split("category", r"\|", -1)
+    levels = F.explode(F.sequence(F.lit(1), F.size(names))).alias("level")
+    at_level = sums.select("*", levels).withColumn("path", F.array_join(F.slice(names, F.lit(1), F.col("level")), "|"))
+    return at_level.groupBy("path", "level").agg(
+        F.sum("products").alias("total_products"),
+        F.round(F.sum("price") / F.sum("rows"), 2).alias("avg_discounted_price"),
+        F.round(F.sum("rating") / F.sum("rows"), 2).alias("avg_rating"),
+        F.sum("ratings").alias("total_rating_count"),
+    )

@@ -20,7 +20,7 @@ from shelfstat.plans.messages import current_products_job, decoded_messages
 from shelfstat.schema import EXPORT_COLUMNS
 from shelfstat.sources.exports import conformed
 from shelfstat.sources.tables import table_pattern, write_parquet
-from shelfstat.streaming.incremental import start_incremental_reports, stream_export_table
+from shelfstat.streaming.incremental import price_quantiles, start_incremental_reports, start_price_summaries, stream_export_table
 from shelfstat.streaming.product_feed import await_all
 from shelfstat.streaming.publish import decode_published, publish
 from shelfstat.workspace import source_key, work_path
@@ -82,6 +82,14 @@ def incremental_reports_job(spark: SparkSession, root: str, timeout_s: float | N
     return spark.read.parquet(f"{base}/summary")
 
 
+def category_price_quantiles_job(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
+    """Price quantiles per category over all exports, from sketches stored as they arrive."""
+    base = _job_dir(spark, "category_price_quantiles", root)
+    stream = stream_export_table(spark, table_pattern(root, "catalog_exports"))
+    await_all(start_price_summaries(stream, f"{base}/sketches", f"{base}/checkpoint"), timeout_s)
+    return price_quantiles(spark, f"{base}/sketches")
+
+
 def conform_exports_job(spark: SparkSession, root: str) -> DataFrame:
     """One typed product table from exports of any number style and column order, and both
     reports from its cleaned rows; returns the table read back."""
@@ -100,6 +108,14 @@ def product_price_history_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/periods")
 
 
+def export_feed_price_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every exported price against the one that the feed held at that time; the written result."""
+    base = _job_dir(spark, "export_feed_price_check", root)
+    points = history.price_points(current_state.updates(decoded_messages(spark, root)))
+    write_parquet(history.prices_at_export(conformed_with_time(spark, root), points), f"{base}/prices")
+    return spark.read.parquet(f"{base}/prices")
+
+
 def feed_catalog_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Each product's latest exported record against its current state in the message stream."""
     return history.reconciled(conformed_with_time(spark, root), current_products_job(spark, root))

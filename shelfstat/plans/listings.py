@@ -34,6 +34,11 @@ def category_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_summary(clean_products(spark, root))
 
 
+def category_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """The summary's metrics of cleaned rows at every level of the category path."""
+    return reports.category_drilldown(clean_products(spark, root))
+
+
 def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most-reviewed cleaned rows rated above 4.5 with over 35,000 ratings."""
     return reports.top_rated(clean_products(spark, root))

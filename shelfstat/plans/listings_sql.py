@@ -35,6 +35,21 @@ def _rounded_mean(c: str) -> str:
     )
 
 
+CATEGORY_DRILLDOWN = f"""
+WITH levels AS (
+  SELECT *, string_split(category, '|') AS names, unnest(range(1, len(string_split(category, '|')) + 1)) AS level
+  FROM ({CLEANED_LISTINGS}) AS cleaned
+)
+SELECT array_to_string(names[1:level], '|') AS path, CAST(level AS INT) AS level,
+  count(product_id) AS total_products,
+  {_rounded_mean('discounted_price')} AS avg_discounted_price,
+  {_rounded_mean('rating')} AS avg_rating,
+  CAST(sum(rating_count) AS BIGINT) AS total_rating_count
+FROM levels
+GROUP BY ALL
+"""
+
+
 def summary_sql(source: str, keys: str = "category") -> str:
     """Category summary of the rows of ``source`` grouped by ``keys``."""
     return f"""

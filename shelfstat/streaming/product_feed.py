@@ -11,14 +11,13 @@
   which is idempotent when a batch is replayed after a failure.
 * :func:`start_current_products` maintains the latest state of every product.
   Spark's state store keeps the newest message per product (a ``max`` over the
-  ordering keys); each micro-batch upserts the changed products into a
-  Parquet table hash-bucketed by ``product_id``, rewriting only the buckets
-  that hold changed products.
+  ordering keys); each micro-batch merges the changed products into a versioned
+  table (:mod:`shelfstat.streaming.versioned_table`), whose readers see whole
+  batches only.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstat.functions.events import decode_messages
 from shelfstat.operators import cleaning, current_state, reports
 from shelfstat.schema import PRODUCT_COLUMNS
+from shelfstat.streaming import versioned_table
+from shelfstat.workspace import source_key
 
 MESSAGE_KEYS = ["msg_id", "kafka_partition", "kafka_offset", "kafka_ts"]
 DECODED_COLUMNS = ["msg_id", *PRODUCT_COLUMNS, "timestamp", "_corrupt_record"]
@@ -82,74 +83,22 @@ def start_live_category_metrics(
     return w.foreachBatch(_replace_folder(out)).start()
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
-
-
-def _upsert(table: str, staging: str, buckets: int):
+def _upsert(table: str, writer: str):
     def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.persist()
+        changed = current_state.flatten_latest(changed, extra=["kafka_ts"]).persist()
         try:
             if not changed.isEmpty():
-                _merge(spark, changed, table, staging, buckets, batch_id)
+                versioned_table.update(changed, table, writer, batch_id)
         finally:
             changed.unpersist()
 
     return merge
 
 
-def _staged_batch(spark: SparkSession, staging: str) -> int | None:
-    """The batch whose merged buckets ``staging`` holds completely."""
-    try:
-        return spark.read.schema("batch long").parquet(f"{staging}-complete").first()[0]
-    except (AnalysisException, TypeError):  # none was ever staged, or its note is unfinished
-        return None
-
-
-def _merge(
-    spark: SparkSession, changed: DataFrame, table: str, staging: str, buckets: int, batch_id: int
-) -> None:
-    """Merge a batch into the table: first beside it, then bucket by bucket in place.
-
-    A batch that is replayed after a stop in between may find buckets missing, so it
-    copies what was staged instead of merging again."""
-    if _staged_batch(spark, staging) != batch_id:
-        _stage(spark, changed, table, staging, buckets)
-        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")).coalesce(1).write.mode("overwrite").parquet(
-            f"{staging}-complete"
-        )
-    (
-        spark.read.parquet(staging)
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-
-
-def _stage(spark: SparkSession, changed: DataFrame, table: str, staging: str, buckets: int) -> None:
-    rows = current_state.flatten_latest(changed, extra=["kafka_ts"]).withColumn("bucket", _bucket(buckets))
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:  # no table yet: the first batch creates it
-        stored = None
-    if stored is not None:
-        # Only the buckets that hold changed products are read and rewritten.
-        # The list has at most ``buckets`` entries, and the filter on the
-        # partition column prunes every other bucket folder.
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        old = stored.where(F.col("bucket").isin(touched))
-        rows = current_state.newest_per_product(old.unionByName(rows), keep=["bucket"])
-    rows.write.mode("overwrite").parquet(staging)
-
-
 def start_current_products(
     messages: DataFrame,
     table: str,
     checkpoint: str,
-    buckets: int = 64,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the upsert job that keeps ``table`` at the newest state of every product.
@@ -160,12 +109,12 @@ def start_current_products(
     updates = current_state.updates(decode_feed(messages))
     latest = updates.groupBy("product_id").agg(current_state.latest_struct())
     w = _writer(latest, f"{checkpoint}/state", trigger).outputMode("update")
-    return w.foreachBatch(_upsert(table, f"{checkpoint}/staging", buckets)).start()
+    return w.foreachBatch(_upsert(table, source_key(checkpoint))).start()
 
 
 def read_current_products(spark: SparkSession, table: str) -> DataFrame:
     """The stored current state: product id, eight fields, send time and message id."""
-    return spark.read.parquet(table).select(*current_state.STATE_COLUMNS)
+    return versioned_table.read_table(spark, table).select(*current_state.STATE_COLUMNS)
 
 
 def await_all(queries: list[StreamingQuery] | StreamingQuery, timeout_s: float | None = None) -> None:

@@ -124,3 +124,28 @@ def test_one_parse_per_message(spark, root):
     plan = messages.category_summary_current_products(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
     assert messages.undecodable_messages(spark, root).where(F.col("text").isNull()).isEmpty()
+
+
+def test_prices_at_export(spark, root, arrivals):
+    exported = exports.conformed_with_time(spark, root).collect()
+    points = {
+        product: sorted({r.timestamp: r.discounted_price for r in rows if r.discounted_price is not None}.items()) for product, rows in arrivals.items()
+    }
+    want = {}
+    for r in exported:
+        held = [price for time, price in points.get(r.product_id, []) if time <= r.exported_at]
+        feed = held[-1] if held else None
+        status = "unknown" if None in (feed, r.discounted_price) else "same" if feed == r.discounted_price else "different"
+        want[r.file_id, r.record_no] = (r.product_id, r.discounted_price, feed, status)
+    got = jobs.export_feed_price_check_job(spark, root).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == want and len(got) == len(exported)
+
+
+def test_price_at_the_very_time_of_an_export_counts(spark):
+    noon = datetime(2026, 4, 1, 12)
+    times = [noon - timedelta(days=3), noon, noon + timedelta(microseconds=1)]
+    points = spark.createDataFrame([("p", t, float(i)) for i, t in enumerate(times)], "product_id string, timestamp timestamp_ntz, discounted_price float")
+    asked = [("p", noon, 1.0), ("p", noon, 5.0), ("p", noon - timedelta(days=1), 0.0), ("p", noon - timedelta(days=9), 1.0), ("q", noon, 1.0), (None, noon, None)]
+    exported = spark.createDataFrame([(1, i, *a) for i, a in enumerate(asked)], "file_id long, record_no int, product_id string, exported_at timestamp_ntz, discounted_price float")
+    got = {r.record_no: (r.feed_price, r.status) for r in history.prices_at_export(exported, points).collect()}
+    assert got == {0: (1.0, "same"), 1: (1.0, "different"), 2: (0.0, "same"), 3: (None, "unknown"), 4: (None, "unknown"), 5: (None, "unknown")}

@@ -12,6 +12,7 @@ from tests.oracle import bag_diff, duckdb_rows, same_bag, spark_rows
 CASES = [
     ("clean_products", listings.clean_products, listings_sql.CLEANED_LISTINGS),
     ("category_summary", listings.category_summary, listings_sql.CATEGORY_SUMMARY),
+    ("category_drilldown", listings.category_drilldown, listings_sql.CATEGORY_DRILLDOWN),
     ("top_rated_products", listings.top_rated_products, listings_sql.TOP_RATED_PRODUCTS),
     ("top_rated_candidates", listings.top_rated_candidates, listings_sql.TOP_RATED_CANDIDATES),
     ("cleaning_step_counts", listings.cleaning_step_counts, listings_sql.CLEANING_STEP_COUNTS),

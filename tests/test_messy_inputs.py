@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import functions as F
 
 from shelfstat.functions.events import decode_messages
@@ -12,7 +11,7 @@ from shelfstat.functions.numbers import plain_float, plain_int
 from shelfstat.plans import jobs, messages
 from shelfstat.sources.exports import export_records
 from shelfstat.sources.inference import inferred_scan
-from shelfstat.streaming import product_feed
+from shelfstat.streaming import product_feed, versioned_table
 
 
 def test_numbers_end_with_the_text(spark):
@@ -63,15 +62,33 @@ def test_streaming_jobs_read_tables_of_many_files(spark, sf_small, scratch):
             assert split.select(columns).exceptAll(whole.select(columns)).isEmpty()
 
 
-def test_replay_restores_a_lost_bucket(spark, sf_small, scratch):
-    table, staging = f"{scratch}/table", f"{scratch}/staging"
-    state = messages.current_products(spark, sf_small)
+def test_readers_see_whole_updates_only(spark, sf_small, scratch, monkeypatch):
     changed = messages.current_state.updates(product_feed.decode_feed(messages.read_messages(spark, sf_small)))
     changed = changed.groupBy("product_id").agg(messages.current_state.latest_struct())
-    merge = product_feed._upsert(table, staging, 4)
-    merge(changed.where(F.xxhash64("product_id") % 2 == 0), 0)
-    rest = changed.where(F.xxhash64("product_id") % 2 != 0)
-    merge(rest, 1)
-    shutil.rmtree(f"{table}/bucket=1")  # as if the job had stopped while it replaced this bucket
-    merge(rest, 1)
-    assert product_feed.read_current_products(spark, table).count() == state.count()
+    parts = [changed.where(F.pmod(F.xxhash64("product_id"), F.lit(8)) == i) for i in range(8)]
+    table = f"{scratch}/table"
+    merge = product_feed._upsert(table, "feed")
+    expected = 0
+
+    def stored() -> int:
+        rows = product_feed.read_current_products(spark, table)
+        assert rows.count() == rows.select("product_id").distinct().count()
+        return rows.count()
+
+    assert stored() == 0
+    for batch, part in enumerate(parts):
+        if batch in (0, 3):
+            now = versioned_table.newest_version(spark, table)
+            with monkeypatch.context() as stopped:  # after the rows were written, before readers are told
+                stopped.setattr(versioned_table, "newest_version", lambda *_, now=now: now)
+                stopped.setattr(versioned_table, "VERSION_SCHEMA", 0)
+                with pytest.raises(PySparkTypeError):
+                    merge(part, batch)
+            assert stored() == expected
+        merge(part, batch)
+        merge(part, batch)  # a replay changes nothing
+        expected += part.count()
+        assert stored() == expected
+    assert expected == changed.count()
+    assert len(versioned_table.newest_version(spark, table).parts) < 4
+    assert versioned_table.newest_version(spark, table).version == 7
