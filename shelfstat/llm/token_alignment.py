@@ -34,7 +34,7 @@ from shelfstat.llm.bpe import byte_symbols
 from shelfstat.llm.storage import written
 
 # Characters of text aligned together, and of chunks encoded together.
-CHARS_PER_ROUND, CHARS_PER_CALL = 4_000_000, 2_000
+CHARS_PER_ROUND, CHARS_PER_CALL = 1_000_000, 2_000
 # Pairs of other than equal bytes that tasks look up in an array: the most frequent ones.
 FREQUENT_PAIRS = 1 << 18
 
