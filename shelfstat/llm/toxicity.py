@@ -28,6 +28,8 @@ FIT_DOCUMENTS = 10_000
 TERM_DOCUMENTS, TERM_PRECISION = 3, 0.8
 REJECT_SCORE = 0.3
 
+# Texts scanned together, to bound a task's memory.
+TEXTS_AT_ONCE = 250
 CONTEXT_CHARS = 60
 QUOTE_BEFORE = re.compile("[\"\u201c\u201e\u00ab\u2018][^\"\u201d\u201c\u00bb\u2019]*$")
 QUOTE_AFTER = re.compile("^[^\"\u201c\u201e\u00ab\u2018]*[\"\u201d\u201c\u00bb\u2019]")
@@ -128,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     terms = learn_terms(labelled, "_text", "_toxic")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             values = features(batch.column(0).to_pylist(), terms)
             columns = [pa.array(values[:, i]) for i in range(len(FEATURES))]
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], names=[*FEATURES, "_toxic"])
@@ -147,7 +149,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str
     weights = np.array(model.weights)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             values = features(batch.column(names.index(text)).to_pylist(), model.terms)
             scores = 1 / (1 + np.exp(-values @ weights))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*names, score])
