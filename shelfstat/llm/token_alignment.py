@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -195,23 +196,26 @@ def align_texts(model: Aligner, texts: list[str | None]) -> Iterator[tuple[list[
         yield sums[:, :4].sum(axis=0).tolist(), hashlib.sha256(groups.encode()).hexdigest(), links
 
 
-def flat_values(lists: pa.ListArray) -> np.ndarray:
-    """The elements of all lists, one after another."""
-    return lists.flatten().to_numpy(zero_copy_only=False)
+def packed(values: np.ndarray) -> bytes:
+    """Sorted numbers as compressed differences: a document has thousands of links."""
+    return zlib.compress(np.diff(values, prepend=values.dtype.type(0)).tobytes(), 1)
 
 
-def new_in_list(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    """Which elements differ from the one before in the same list."""
+def unpacked(column: pa.BinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, one after another, and where each row's start and the last end."""
+    rows = [np.cumsum(np.frombuffer(zlib.decompress(value), kind), dtype=np.int64) for value in column.to_pylist()]
+    return np.concatenate([np.empty(0, np.int64), *rows]), np.cumsum([0, *map(len, rows)])
+
+
+def new_in_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which numbers differ from the one before in the same row."""
     new = np.diff(values, prepend=-1) != 0
-    starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
-    new[starts[starts < len(values)]] = True
+    new[bounds[bounds < len(values)]] = True
     return new
 
 
-def sum_lists(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    """The sums of numbers that belong to the elements of each list."""
-    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, ends)])
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])
 
 
 def align_documents(docs: DataFrame, first: str, second: str, key: str = "doc_id", text: str = "text",
@@ -231,13 +235,10 @@ def align_documents(docs: DataFrame, first: str, second: str, key: str = "doc_id
         row = TaskContext.get().partitionId() << 33
         for keys, texts in by_size(batches, CHARS_PER_ROUND):
             numbers, digests, links = zip(*align_texts(model, texts), strict=True)
-            flat = np.concatenate(links)
-            owner = np.repeat(np.arange(len(links)), [len(x) for x in links])
-            equal = model.same[flat >> 32] == flat & 0xFFFFFFFF
+            equal = [model.same[x >> 32] == x & 0xFFFFFFFF for x in links]
             columns = [pa.array(np.arange(row, row + len(texts))), keys, *(pa.array(c, pa.int64()) for c in zip(*numbers, strict=True)), pa.array(digests)]
-            for which, values in ((equal, (flat >> 32).astype(np.int32)), (~equal, flat)):
-                offsets = np.searchsorted(owner[which], np.arange(len(links) + 1)).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(offsets, pa.array(values[which])))
+            columns.append(pa.array([packed((x[e] >> 32).astype(np.int32)) for x, e in zip(links, equal, strict=True)]))
+            columns.append(pa.array([packed(x[~e]) for x, e in zip(links, equal, strict=True)]))
             row += len(texts)
             yield pa.RecordBatch.from_arrays(columns, names=["row", key, *sums, "groups_sha256", "equal", "other"])
 
@@ -249,14 +250,15 @@ def align_documents(docs: DataFrame, first: str, second: str, key: str = "doc_id
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), equal)), pa.array(pairs), pa.array(n)], names=["equal", "pair", "n"])
 
         for batch in slices(batches):
-            ids, pairs = (values[new_in_list(column, values)] for column in batch.columns for values in [flat_values(column)])
+            found = (unpacked(column, kind) for column, kind in zip(batch.columns, (np.int32, np.int64), strict=True))
+            ids, pairs = (values[new_in_row(values, bounds)] for values, bounds in found)
             holding += np.bincount(ids, minlength=len(holding))
             yield counted(False, *np.unique(pairs, return_counts=True))
         used = np.flatnonzero(holding)
         yield counted(True, (used << 32) + model.same[used], holding[used])
 
     aligned = written(docs.select(key, text).mapInArrow(align, schema_of(
-        docs, "row long", key, *(f"{c} long" for c in sums), "groups_sha256 string", "equal array<int>", "other array<long>")), "alignments")
+        docs, "row long", key, *(f"{c} long" for c in sums), "groups_sha256 string", "equal binary", "other binary")), "alignments")
     counts = written(
         aligned.select("equal", "other").mapInArrow(count, "equal boolean, pair long, n long").groupBy("equal", "pair").agg(F.sum("n").alias("n")),
         "pair-counts",
@@ -276,14 +278,14 @@ def align_documents(docs: DataFrame, first: str, second: str, key: str = "doc_id
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            equal, other = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
-            ids, pairs = flat_values(equal), flat_values(other)
+            ids, equal = unpacked(batch.column(batch.num_columns - 2), np.int32)
+            pairs, other = unpacked(batch.column(batch.num_columns - 1), np.int64)
             at = np.searchsorted(known[:-1], pairs)
             found = known[at] == pairs
             n = np.where(found, known_n[at], 0)
-            rest = pa.ListArray.from_arrays(np.append(0, np.cumsum(sum_lists(other, ~found))).astype(np.int32), pa.array(pairs[~found]))
-            best = sum_lists(equal, equals[ids] == most[ids]) + sum_lists(other, found & (n == most[pairs >> 32]))
-            total = sum_lists(equal, equals[ids]) + sum_lists(other, n)
+            rest = pa.ListArray.from_arrays(np.append(0, np.cumsum(row_sums(~found, other))).astype(np.int32), pa.array(pairs[~found]))
+            best = row_sums(equals[ids] == most[ids], equal) + row_sums(found & (n == most[pairs >> 32]), other)
+            total = row_sums(equals[ids], equal) + row_sums(n, other)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(best), pa.array(total), rest], names=[*batch.schema.names[:-2], "n_best", "count_sum", "rest"])
 
     looked_up = written(aligned.mapInArrow(look_up, schema_of(
