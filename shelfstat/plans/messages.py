@@ -17,7 +17,7 @@ from shelfstat.operators import cleaning, current_state, history, reports
 from shelfstat.schema import PRODUCT_COLUMNS
 from shelfstat.sources.messages import read_messages, stream_messages
 from shelfstat.sources.tables import read_listings
-from shelfstat.streaming import product_feed
+from shelfstat.streaming import product_feed, silence
 from shelfstat.workspace import source_key, work_path
 
 # Send time stamped on encoded listings, so the encoding is reproducible.
@@ -100,3 +100,13 @@ def current_products_job(spark: SparkSession, root: str, timeout_s: float | None
     )
     product_feed.await_all(q, timeout_s)
     return product_feed.read_current_products(spark, f"{base}/table")
+
+
+def silent_products_job(spark: SparkSession, root: str, timeout_s: float | None = None) -> DataFrame:
+    """Streaming watch for products that the feed stopped mentioning; returns their silent periods."""
+    base = _job_dir(spark, "silent_products", root)
+    q = silence.start_silent_products(
+        stream_messages(spark, root), f"{base}/periods", f"{base}/reports", f"{base}/checkpoint"
+    )
+    product_feed.await_all(q, timeout_s)
+    return spark.read.parquet(f"{base}/periods")
