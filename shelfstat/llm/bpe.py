@@ -34,9 +34,9 @@ SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 SEPARATOR_CONTROLS = re.compile(r"[\x1c-\x1f]")
 
 # Chunks whose ids a task remembers; beyond that it starts afresh, to bound its memory.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 250_000
 # Characters of text whose unknown chunks are merged together.
-CHARS_PER_ROUND = 4_000_000
+CHARS_PER_ROUND = 1_000_000
 
 
 def byte_symbols() -> list[str]:
