@@ -33,7 +33,8 @@ from shelfstat.llm.batches import schema_of, slices
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATOR_CONTROLS = re.compile(r"[\x1c-\x1f]")
 
-# Chunks whose ids a task remembers; beyond that it starts afresh, to bound its memory.
+# Chunks whose ids a task remembers, to bound its memory; beyond that it forgets those that
+# the texts at hand don't hold, which keeps frequent ones.
 REMEMBERED_CHUNKS = 250_000
 # Characters of text whose unknown chunks are merged together.
 CHARS_PER_ROUND = 1_000_000
@@ -228,9 +229,10 @@ class Encoder:
         yield from self._look_up(waiting)
 
     def _look_up(self, texts: list[list[str]]) -> Iterator[bytes]:
+        wanted = set().union(*texts)
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        self.learn(set().union(*texts) - self.known.keys())
+            self.known = {c: self.known[c] for c in wanted & self.known.keys()}
+        self.learn(wanted - self.known.keys())
         for chunks in texts:
             yield b"".join(map(self.known.__getitem__, chunks))
 
