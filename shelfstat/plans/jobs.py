@@ -7,6 +7,7 @@ main output read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfstat.jobs.batch_reports import run_reports, run_reports_from_exports
 from shelfstat.jobs.normalise import normalise_exports, normalised_preview, normalised_records
 from shelfstat.jobs.scheduled_refresh import refresh
-from shelfstat.operators import current_state, history
+from shelfstat.operators import current_state, daily, history
 from shelfstat.plans.exports import conformed_with_time, read_exports
 from shelfstat.plans.messages import current_products_job, decoded_messages
 from shelfstat.schema import EXPORT_COLUMNS
 from shelfstat.sources.exports import conformed
-from shelfstat.sources.tables import table_pattern, write_parquet
+from shelfstat.sources.tables import read_parquet, replace_partitions, table_pattern, write_parquet
 from shelfstat.streaming.incremental import price_quantiles, start_incremental_reports, start_price_summaries, stream_export_table
 from shelfstat.streaming.product_feed import await_all
 from shelfstat.streaming.publish import decode_published, publish
@@ -119,3 +120,18 @@ def export_feed_price_check_job(spark: SparkSession, root: str) -> DataFrame:
 def feed_catalog_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Each product's latest exported record against its current state in the message stream."""
     return history.reconciled(conformed_with_time(spark, root), current_products_job(spark, root))
+
+
+def daily_reports_backfill_job(
+    spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Both reports as they stood at the end of every day of the feed; returns the summaries.
+
+    With ``first`` or ``last`` only the days from there or up to there are written again."""
+    base = _job_dir(spark, "daily_reports", root)
+    write_parquet(daily.daily_states(current_state.updates(decoded_messages(spark, root))), f"{base}/states")
+    states = spark.read.parquet(f"{base}/states")
+    summaries = daily.daily_summaries(states, first, last)
+    replace_partitions(summaries, f"{base}/sales_by_category", "day")
+    replace_partitions(daily.daily_top_rated(states, first, last), f"{base}/top_rated_products", "day")
+    return read_parquet(spark, f"{base}/sales_by_category", summaries.schema)

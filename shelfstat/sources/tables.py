@@ -47,6 +47,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | list[str] | None
         writer_df.write.mode("overwrite").parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` with a subfolder per value of ``column``; values that it lacks stay as they are."""
+    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet dataset back, with an explicit schema when given.
 
