@@ -21,6 +21,7 @@ from shelfstat.plans.messages import current_products_job, decoded_messages
 from shelfstat.schema import EXPORT_COLUMNS
 from shelfstat.sources.exports import conformed
 from shelfstat.sources.tables import read_parquet, replace_partitions, table_pattern, write_parquet
+from shelfstat.streaming.changes import publish_changes
 from shelfstat.streaming.incremental import price_quantiles, start_incremental_reports, start_price_summaries, stream_export_table
 from shelfstat.streaming.product_feed import await_all
 from shelfstat.streaming.publish import decode_published, publish
@@ -135,3 +136,9 @@ def daily_reports_backfill_job(
     replace_partitions(summaries, f"{base}/sales_by_category", "day")
     replace_partitions(daily.daily_top_rated(states, first, last), f"{base}/top_rated_products", "day")
     return read_parquet(spark, f"{base}/sales_by_category", summaries.schema)
+
+
+def publish_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish what each export changes; returns which record each message sent so far is from."""
+    sent = publish_changes(read_exports(spark, root), _job_dir(spark, "publish_changes", root))
+    return sent.select("file_id", "record_no", "product_id", "change")
