@@ -5,10 +5,10 @@ threshold.  The join partitions the sets vertically: all n-grams have one global
 of their hashes, and the order is cut into fragments.
 
 * Candidates: sets that differ in at most d n-grams agree completely in at least one of d + 1
-  fragments.  So each set emits a key for every fragment, made of its n-grams there, and
-  only sets with a common key can be linked.  Frequent n-grams come last in the order: they
-  count only for sets that have too few others, so a passage that many documents share does
-  not bring them together.
+  fragments.  So each set emits keys for its d + 1 largest fragments, made of its n-grams
+  there, and only sets with a common key can be linked.  Frequent n-grams come last in the
+  order: they count only for sets that have too few others, so a passage that many documents
+  share does not bring them together.
 * Overlaps: documents connected by keys meet in a task, which counts the common n-grams of all
   pairs for one fragment at a time, as a product of membership matrices, and adds up the
   counts.  Only the links that hold a group together leave the task.
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.batches import runs, slices
 from shelfstat.llm.components import components
-from shelfstat.llm.storage import written
+from shelfstat.llm.storage import marked, written
 
 # Sets compared at once, n-grams they hold together, and columns of a membership matrix: all
 # bound a task's memory.
@@ -44,9 +44,10 @@ FRAGMENT_COLUMNS = 2048
 # Words of a text hashed at once, and keys and sets that a task remembers: for the same purpose.
 WORDS_AT_ONCE = 1 << 18
 REMEMBERED_KEYS, REMEMBERED_SETS = 1 << 20, 1 << 18
-# Frequent n-grams are estimated from about so many documents: those in at least so many of
-# them, the most frequent first.  The estimate affects the work to do, never the result.
-SAMPLE_DOCUMENTS, SAMPLE_FREQUENCY, MAX_FREQUENT = 20_000, 8, 200_000
+# Occurrences of n-grams are counted in so many counters, summed in so many blocks.  One is frequent
+# if its counter exceeds the average by this share of the number of documents, and by this number.
+COUNTERS, COUNTER_BLOCKS = 1 << 21, 64
+FREQUENT_SHARE, FREQUENT_DOCUMENTS = 1 / 2500, 8
 
 MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -79,8 +80,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(hashes)
 
 
-def shingles(text: str | None, width: int) -> np.ndarray:
-    """The sorted distinct hashes of a text's word n-grams.
+def ngrams(text: str | None, width: int) -> np.ndarray:
+    """The hashes of a text's word n-grams, in order.
 
     A text with fewer than ``width`` words has one n-gram of all of them, one without words
     has none."""
@@ -92,8 +93,13 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     grams = np.full(count, width, np.uint64)
     for i in range(width):
         grams = mixed(grams * MIX_1 + each[i : count + i])
-    grams.sort()
-    return grams[np.append(True, grams[1:] != grams[:-1])]
+    return grams
+
+
+def shingles(text: str | None, width: int) -> np.ndarray:
+    """The sorted distinct hashes of a text's word n-grams."""
+    grams = np.sort(ngrams(text, width))
+    return grams[np.diff(grams, prepend=~grams[:1]) != 0]
 
 
 @dataclass(frozen=True)
@@ -112,24 +118,25 @@ class Threshold:
         """The size classes in which a set of ``size`` and a partner at least as large may
         both be: number, the most differences of linked sets there, and of this set's own.
 
-        Classes end at powers of 3/2, so there are one or two."""
+        Classes end at powers of 2, so there are mostly one or two."""
         largest = size * self.denominator // self.numerator
         number, start, end = 0, 1, 2
         while start <= largest:
             if size < end:
                 yield number, self.differences(2 * (end - 1)), self.differences(size + min(largest, end - 1))
-            number, start, end = number + 1, end, max(end + 1, end * 3 // 2)
+            number, start, end = number + 1, end, 2 * end
 
 
 def fragment_keys(grams: np.ndarray, frequent: np.ndarray, threshold: Threshold) -> np.ndarray:
     """Keys of which linked sets have at least one in common, unless they are equal.
 
-    Fragments without n-grams have no key.  The first keys leave out ``frequent`` n-grams,
-    which are sorted.  A set with too few fragments for the guarantee also emits the keys of
+    ``frequent`` tells for each counter whether its n-grams are; the first keys leave them
+    out.  Linked sets differ in at most ``own`` fragments, so the ``own + 1`` largest will do:
+    the largest one on which both agree is among them in either set.  Sizes, then keys, rank
+    them alike everywhere.  A set with fewer fragments emits the keys of all, and those of
     further orders, with all its n-grams, until one has enough.  Of two linked sets, the one
     that stops first has enough at an order for which both have emitted keys."""
-    at = np.searchsorted(frequent, grams)
-    rare = grams[frequent[np.minimum(at, len(frequent) - 1)] != grams] if len(frequent) else grams
+    rare = grams[~frequent[grams & np.uint64(len(frequent) - 1)]]
     keys = []
     for number, most, own in threshold.classes(len(grams)):
         if most == 0:
@@ -143,7 +150,8 @@ def fragment_keys(grams: np.ndarray, frequent: np.ndarray, threshold: Threshold)
             filled = len(starts)
             if filled:
                 place = at[starts] + np.uint64((number << 40) + (order << 32))
-                keys.append(mixed(np.add.reduceat(mixed(ranked), starts) + mixed(place)))
+                found = mixed(np.add.reduceat(mixed(ranked), starts) + mixed(place))
+                keys.append(found[np.lexsort((found, np.diff(starts, append=len(ranked))))[-(own + 1) :]])
             order += 1
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
@@ -167,18 +175,39 @@ class Remembered:
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """N-grams that a sample of the documents (``doc``, ``text``) often holds, sorted."""
+    """For each counter whether its n-grams are frequent in all documents (``text``).
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 100):
-            sets = [shingles(value, width) for value in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["gram"])
+    An n-gram counts in the place that its last bits name.  The few that share a place with a
+    frequent one pass for frequent too, which affects the work to do, never the result."""
+    size = COUNTERS // COUNTER_BLOCKS
 
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    counted = sample.mapInArrow(split, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
-    found = counted.where(F.col("n") >= SAMPLE_FREQUENCY).orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).select("gram").collect()
-    return np.sort(np.array([row.gram for row in found], np.int64).view(np.uint64))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, rows = np.zeros(COUNTERS, np.uint32), 0
+        for batch in slices(batches):
+            grams = np.concatenate([ngrams(value, width) for value in batch.column(0).to_pylist()])
+            counts += np.bincount((grams & np.uint64(COUNTERS - 1)).view(np.int64), minlength=COUNTERS).astype(np.uint32)
+            rows += batch.num_rows
+        if rows:
+            packed = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(counts, COUNTER_BLOCKS)]
+            columns = [pa.array(range(COUNTER_BLOCKS), pa.int32()), pa.array([rows] * COUNTER_BLOCKS, pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "docs", "counts"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (block,), parts in runs(batches, 1):
+            counts, rows = np.zeros(size, np.int64), 0
+            for part in slices(parts, 10):
+                rows += sum(part.column(1).to_pylist())
+                for packed in part.column(2).to_pylist():
+                    counts += np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint32)
+            many = counts >= counts.mean() + max(FREQUENT_DOCUMENTS, FREQUENT_SHARE * rows)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(many).tobytes()])], names=["block", "many"])
+
+    counted = docs.select("text").mapInArrow(count, "block int, docs long, counts binary")
+    judged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(judge, "block int, many binary")
+    frequent = np.zeros((COUNTER_BLOCKS, size), bool)
+    for row in judged.collect():
+        frequent[row.block] = np.unpackbits(np.frombuffer(row.many, np.uint8))
+    return frequent.ravel()
 
 
 def links(sets: list[np.ndarray], first: int, threshold: Threshold) -> np.ndarray:
@@ -222,10 +251,11 @@ def linked_components(docs: DataFrame, width: int = 5, threshold: Threshold = Th
     space, has no n-grams and is linked with nothing.  Repeated texts are linked; a repeated
     row comes back as often.  No pair is left out, however large its group."""
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    frequent = frequent_shingles(docs, width)
+    packed = np.packbits(frequent_shingles(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, holders, count = Remembered(REMEMBERED_SETS), Remembered(REMEMBERED_KEYS), 0
+        frequent = np.unpackbits(packed).astype(bool)
         for batch in slices(batches):
             sizes, nodes, keys, near = [], [], [], []
             for value in batch.column(1).to_pylist():
@@ -274,7 +304,10 @@ def linked_components(docs: DataFrame, width: int = 5, threshold: Threshold = Th
     last = F.expr(f"CAST(greatest((count(*) - 1) DIV {BLOCK_SETS}, sum(n) DIV {BLOCK_SHINGLES}) AS INT)").alias("last")
     counts = members.groupBy("component").agg(last)
     wanted = members.join(counts, "component").withColumn("block", F.expr("CAST(pmod(node, last + 1) AS INT)"))
-    pairs = wanted.join(docs, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), "last"))).select(
+    wanted = written(wanted.select("component", "block", "last", "doc"), "shingle-groups")
+    # Only texts to compare are worth a shuffle.
+    texts = marked(docs, "doc", wanted, "likely").where("likely").drop("likely")
+    pairs = wanted.join(texts, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), "last"))).select(
         "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "doc", "text"
     )
     edges = (

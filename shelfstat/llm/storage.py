@@ -6,6 +6,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstat.workspace import work_path
 
@@ -29,6 +30,22 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
+# Bits that stand for the values of a column, and bits in a number.
+MARKS, WORD = 1 << 24, 64
+
+
+def marked(df: DataFrame, column: str, among: DataFrame, flag: str) -> DataFrame:
+    """``df`` with ``flag``: false if the value of ``column`` is surely not in ``among``.
+
+    Every value in ``among`` sets the bit that its hash names.  The bits take a few megabytes
+    at most, so each task has them, and rows without a partner need not move for a join."""
+    bit = F.pmod(F.xxhash64(column), F.lit(MARKS))
+    word, place = F.floor(bit / WORD).alias("_word"), (bit % WORD).cast("int")
+    bits = among.select(word, place.alias("_place")).distinct().groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _place))").alias("_bits"))
+    found = df.select("*", word, place.alias("_place")).join(F.broadcast(bits), "_word", "left")
+    return found.select(*df.columns, F.expr("coalesce(getbit(_bits, _place) = 1, false)").alias(flag))
+
+
 def create(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``folder``, which then exists, and the path of a file in it."""
     system, path = fs.FileSystem.from_uri(folder)

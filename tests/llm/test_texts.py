@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from shelfstat.llm import line_dedup, shingle_join, toxicity
+from shelfstat.llm import line_dedup, shingle_join, storage, toxicity
 from shelfstat.llm.lexicon import TermFinder, allowed_edits
 
 
@@ -104,6 +105,38 @@ def test_near_copies_match_brute_force(spark, monkeypatch, width, numerator):
     assert shingle_join.linked_components(docs.where("false")).count() == 0
 
 
+def test_frequent_ngrams_are_counted_in_all_documents(spark):
+    passage = "a passage that many of the texts hold"
+    docs = spark.range(21_000).selectExpr(f"concat('own', id, ' word', id, ' here', id, if(id < 40, ' {passage}', '')) AS text")
+    frequent = shingle_join.frequent_shingles(docs, 3)
+
+    def found(text: str) -> list[bool]:
+        return frequent[shingle_join.shingles(text, 3) & np.uint64(len(frequent) - 1)].tolist()
+
+    assert len(found(passage)) == 6 and all(found(passage))
+    assert not any(found("own1 word1 here1") + found("own30 word30 here30"))
+
+
+def test_sets_emit_no_more_keys_than_linked_ones_may_miss():
+    rng = np.random.default_rng(3)
+    none, threshold = np.zeros(shingle_join.COUNTERS, bool), shingle_join.Threshold(8, 10)
+    for size in (400, 500, 3000):
+        grams = np.sort(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        keys = shingle_join.fragment_keys(grams, none, threshold)
+        assert len(keys) <= sum(own + 1 for _, _, own in threshold.classes(size))
+        for _ in range(20):  # as many differences as linked sets of this size may have
+            other = np.sort(np.append(rng.permutation(grams)[size // 9 :], rng.integers(0, 1 << 63, size // 9).astype(np.uint64)))
+            assert np.isin(keys, shingle_join.fragment_keys(other, none, threshold)).any()
+
+
+def test_marked_rows_hold_every_value_that_occurs(spark):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id) AS id", "'x' AS word")
+    among = spark.range(0, 5000, 100).selectExpr("if(id = 100, null, id) AS id")
+    result = storage.marked(rows, "id", among, "likely").collect()
+    likely = {r.id for r in result if r.likely}
+    assert len(result) == 5000 and likely >= {r.id for r in among.collect()} and len(likely) < 60
+
+
 def test_spread_lines_stay_only_where_they_occur_first(spark):
     spread, local = "This line is on all of the sites.", "This line is on a few sites only."
     # Half of the copies end in a carriage return.
