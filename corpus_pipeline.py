@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm import line_dedup, packing, shingle_join, toxicity
 from shelfstat.llm.queries import PACKED_END_ID, toxicity_model, vocabulary
-from shelfstat.llm.storage import written
+from shelfstat.llm.storage import marked, written
 from shelfstat.sources.tables import read_table
 
 
@@ -40,10 +40,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     ``doc_id`` and text are one document, those that differ in either are several."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = shingle_join.linked_components(keyed, width=5, threshold=shingle_join.Threshold(8, 10), key="_key")
-    ids = keyed.select("_key", "doc_id").dropDuplicates(["_key"])
+    groups = written(groups.select("_key", "component_id"), "near-copies")
+    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
+    members = written(groups.join(several, "component_id").select("_key", "component_id"), "near-copies")
+    # Documents that are alone stay where they are; only the others move.
+    rows = marked(keyed, "_key", members, "_likely")
+    named = rows.where("_likely").select("_key", "doc_id").join(members.distinct(), "_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
-    kept = groups.join(ids, "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first._key")
+    copies = members.join(kept, "_key", "left_anti")
+    left = rows.where("_likely").join(copies, "_key", "left_anti").dropDuplicates(["_key"])
+    return rows.where("NOT _likely").select(*docs.columns).unionAll(left.select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
