@@ -82,6 +82,14 @@ def open_exports(spark: SparkSession, path: str, input_format: str = "table") ->
     return read_export_files(spark, path) if input_format == "csv" else spark.read.parquet(path)
 
 
+def computed_once(df: DataFrame, keys: list[str], fields: list[Column]) -> DataFrame:
+    """``keys`` and the named ``fields`` of every row.
+
+    Filters on fields would be pushed below a plain projection, each with its own copy of
+    the expressions.  They stay above a generator."""
+    return df.select(*keys, F.inline(F.array(F.struct(*fields))))
+
+
 def _records() -> Column:
     return csv_records(strip_bom(F.col("body")))
 
@@ -100,12 +108,8 @@ def export_records(exports: DataFrame, first: int | None = None) -> DataFrame:
     exploded = staged.select(
         *EXPORT_KEYS, "header", F.posexplode("_data").alias("_pos", "_record")
     )
-    return exploded.select(
-        *EXPORT_KEYS,
-        "header",
-        (F.col("_pos") + 1).cast("int").alias("record_no"),
-        csv_cells(F.col("_record")).alias("cells"),
-    )
+    record_no = (F.col("_pos") + 1).cast("int").alias("record_no")
+    return computed_once(exploded, [*EXPORT_KEYS, "header"], [record_no, csv_cells(F.col("_record")).alias("cells")])
 
 
 def typed_fields(text: dict[str, Column]) -> list[Column]:
@@ -171,7 +175,7 @@ def conformed(exports: DataFrame, keys: tuple[str, ...] = ("file_id", "record_no
     numbers = {c: formatted_number(F.col(c)) for c in NUMERIC_COLUMNS}
     typed = [float_value(numbers[c]).alias(c) for c in FLOAT_COLUMNS]
     typed += [whole_int_value(numbers[c]).alias(c) for c in INT_COLUMNS]
-    return text.select(*keys, *STRING_COLUMNS, *typed)
+    return computed_once(text, list(keys), [*map(F.col, STRING_COLUMNS), *typed])
 
 
 def preview(exports: DataFrame, n: int = 5) -> DataFrame:

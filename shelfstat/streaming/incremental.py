@@ -78,7 +78,9 @@ def start_price_summaries(exports: DataFrame, summaries: str, checkpoint: str, t
     A batch has a folder of its own, so one that is replayed replaces what it wrote."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.clean_products(conformed(batch))
+        # One file of the table may hold very many exports: all tasks take part in reading them.
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = cleaning.clean_products(conformed(batch.repartition(tasks)))
         sketches = rows.groupBy("file_id", "category").agg(
             F.count("*").alias("products"), F.kll_sketch_agg_float("discounted_price", SKETCH_SIZE).alias("prices")
         )

@@ -48,3 +48,11 @@ def test_quantiles_of_many_prices_and_later_exports(spark, scratch):
         stream = incremental.stream_export_table(spark, f"{scratch}/in")
         incremental.start_price_summaries(stream, f"{scratch}/sketches", f"{scratch}/checkpoint").awaitTermination()
         within_bounds(incremental.price_quantiles(spark, f"{scratch}/sketches").collect(), prices)
+
+
+def test_cleaning_parses_no_cell_again(spark, data_root):
+    def parses(df) -> int:
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp")
+
+    rows = conformed(exports.read_exports(spark, f"{data_root}/sf0.01"))
+    assert parses(cleaning.clean_products(rows)) == parses(rows)
