@@ -66,29 +66,20 @@ def _trimmed(text: Column) -> Column:
 JSON_READ_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"body":'), _trimmed(text), F.lit(',"whole_body":true}'))
-
-
 def _parse(text: Column) -> Column:
-    """The text read as JSON (bare NaN is allowed): its ``body`` as a string map, and
-    ``whole_body``, true if nothing but white space follows the value."""
-    # The parser ignores what follows a complete value.  With the text as one field of a
-    # larger object, the next field is only found if the text is a single value.
-    return F.from_json(_wrapped(text), "body map<string,string>, whole_body boolean", JSON_READ_OPTIONS)
-
-
-def _adds_fields(text: Column) -> Column:
-    """Whether a text goes on after its object with further fields, which the larger object
-    takes for its own.  Only texts with a comma behind a brace are read again for that."""
-    fields = F.from_json(_wrapped(text), "map<string,string>", JSON_READ_OPTIONS)
-    return text.rlike(r"\}\s*,") & (F.size(fields) != 2)
+    """The text read as JSON (bare NaN is allowed): an array of its object as a string map
+    and of a last one that marks the end."""
+    # The parser ignores what follows a complete value.  With the text as the first item of an
+    # array, the mark is the second one only if the text is a single value.
+    items = F.concat(F.lit("["), _trimmed(text), F.lit(',{"whole_body":true}]'))
+    return F.from_json(items, "array<map<string,string>>", JSON_READ_OPTIONS)
 
 
 def _object(text: Column, parsed: Column) -> Column:
     """The entries of a text that is exactly one JSON object; null for any other."""
     t = _trimmed(text)
-    return F.when(t.startswith("{") & t.endswith("}") & parsed["whole_body"] & ~_adds_fields(t), parsed["body"])
+    whole = (F.size(parsed) == 2) & (F.try_element_at(F.get(parsed, 1), F.lit("whole_body")) == "true")
+    return F.when(t.startswith("{") & t.endswith("}") & whole, F.get(parsed, 0))
 
 
 def _field(obj: Column, name: str) -> Column:
