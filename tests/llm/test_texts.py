@@ -121,11 +121,11 @@ def test_sets_emit_no_more_keys_than_linked_ones_may_miss():
     rng = np.random.default_rng(3)
     none, threshold = np.zeros(shingle_join.COUNTERS, bool), shingle_join.Threshold(8, 10)
     for size in (400, 500, 3000):
-        grams = np.sort(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        grams = np.sort(rng.integers(0, 1 << 64, size, np.uint64))
         keys = shingle_join.fragment_keys(grams, none, threshold)
         assert len(keys) <= sum(own + 1 for _, _, own in threshold.classes(size))
         for _ in range(20):  # as many differences as linked sets of this size may have
-            other = np.sort(np.append(rng.permutation(grams)[size // 9 :], rng.integers(0, 1 << 63, size // 9).astype(np.uint64)))
+            other = np.sort(np.append(rng.permutation(grams)[size // 9 :], rng.integers(0, 1 << 64, size // 9, np.uint64)))
             assert np.isin(keys, shingle_join.fragment_keys(other, none, threshold)).any()
 
 
