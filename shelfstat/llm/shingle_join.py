@@ -189,20 +189,22 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
             rows += batch.num_rows
         if rows:
             packed = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(counts, COUNTER_BLOCKS)]
-            columns = [pa.array(range(COUNTER_BLOCKS), pa.int32()), pa.array([rows] * COUNTER_BLOCKS, pa.int64()), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "docs", "counts"])
+            totals = [pa.array([n] * COUNTER_BLOCKS, pa.int64()) for n in (rows, int(counts.sum(dtype=np.int64)))]
+            columns = [pa.array(range(COUNTER_BLOCKS), pa.int32()), *totals, pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "docs", "grams", "counts"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (block,), parts in runs(batches, 1):
-            counts, rows = np.zeros(size, np.int64), 0
+            counts, rows, grams = np.zeros(size, np.int64), 0, 0
             for part in slices(parts, 10):
                 rows += sum(part.column(1).to_pylist())
-                for packed in part.column(2).to_pylist():
+                grams += sum(part.column(2).to_pylist())
+                for packed in part.column(3).to_pylist():
                     counts += np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint32)
-            many = counts >= counts.mean() + max(FREQUENT_DOCUMENTS, FREQUENT_SHARE * rows)
+            many = counts >= grams / COUNTERS + max(FREQUENT_DOCUMENTS, FREQUENT_SHARE * rows)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(many).tobytes()])], names=["block", "many"])
 
-    counted = docs.select("text").mapInArrow(count, "block int, docs long, counts binary")
+    counted = docs.select("text").mapInArrow(count, "block int, docs long, grams long, counts binary")
     judged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(judge, "block int, many binary")
     frequent = np.zeros((COUNTER_BLOCKS, size), bool)
     for row in judged.collect():

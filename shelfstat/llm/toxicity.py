@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,13 @@ from pyspark.sql import functions as F
 
 from shelfstat.llm.batches import schema_of, slices
 from shelfstat.llm.lexicon import term_finder
+from shelfstat.llm.storage import marked, written
 
-# Distinct labelled texts that terms and weights are learnt from, at most.  They are drawn by
-# their hash, so the choice is random and repeatable.
-FIT_DOCUMENTS = 10_000
-# A term is in so many toxic documents at least, and so large a share of the documents that
-# hold it is toxic.
-TERM_DOCUMENTS, TERM_PRECISION = 3, 0.8
+# A term is in so many toxic documents at least, and in so large a share of all: else the rare
+# words that only toxic documents hold by chance, and the list of terms, would grow with the table.
+TERM_DOCUMENTS, TERM_SHARE = 3, 3e-4
+# So large a share of the documents that hold a term is toxic.
+TERM_PRECISION = 0.8
 REJECT_SCORE = 0.3
 
 # Texts scanned together, to bound a task's memory.
@@ -86,47 +88,56 @@ def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -
     """All words that tell toxic documents from others, in alphabetical order.
 
     Every row counts, so copies of a text should be one row."""
+    least = max(TERM_DOCUMENTS, TERM_SHARE * labelled.count())
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
     telling = (
         labelled.select(label, F.explode(words).alias("word")).where("word != ''")
         .groupBy("word").agg(F.count_if(F.col(label) == 1).alias("toxic"), F.count("*").alias("docs"))
-        .where((F.col("toxic") >= TERM_DOCUMENTS) & (F.col("toxic") >= TERM_PRECISION * F.col("docs")))
+        .where((F.col("toxic") >= least) & (F.col("toxic") >= TERM_PRECISION * F.col("docs")))
     )
     return tuple(sorted(r.word for r in telling.select("word").collect()))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the bias isn't shrunk."""
-    weights = np.zeros(rows.shape[1])
-    shrink = np.full(rows.shape[1], ridge)
+def fit(rows: DataFrame, label: str, count: str, ridge: float = 1.0) -> tuple[float, ...]:
+    """Weights of a logistic regression by Newton's method; the bias isn't shrunk.
+
+    ``rows`` has the features, and ``count`` tells how many documents a row stands for.  Each
+    step adds up slope and curvature over all of them.  Without rows every score is low."""
+    size = len(FEATURES)
+    weights = np.zeros(size)
+    shrink = np.full(size, ridge)
     shrink[0] = 1e-2
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (labels - p) - shrink * weights
-        bend = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(shrink)
+        power = reduce(add, (F.col(name) * weight for name, weight in zip(FEATURES, weights.tolist(), strict=True)))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), power))))
+        weighed = rows.select(*FEATURES, (F.col(count) * (F.col(label) - p)).alias("_miss"), (F.col(count) * p * (1 - p)).alias("_spread"))
+        slopes = [F.sum(F.col("_miss") * F.col(a)) for a in FEATURES]
+        bends = [F.sum(F.col("_spread") * F.col(a) * F.col(b)) for a in FEATURES for b in FEATURES]
+        sums = weighed.agg(*slopes, *bends).first()
+        if sums[0] is None:
+            return (-5.0, *[0.0] * (size - 1))
+        slope = np.array(sums[:size]) - shrink * weights
+        bend = np.array(sums[size:]).reshape(size, size) + np.diag(shrink)
         step = np.linalg.solve(bend, slope)
         weights += step
         if np.abs(step).max() < 1e-9:
             break
-    return weights
+    return tuple(weights.tolist())
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Learn from documents with a label of 0 or 1, ``fit_documents`` distinct texts at most.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Learn from all documents with a label of 0 or 1.
 
     Copies count as one text, toxic if any of them is labelled so: else the ordinary words of
     a toxic text that is repeated often would pass for abusive terms.  Without labels every
     document gets the same low score."""
     texts = docs.select(key, F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
     judged = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_toxic"))
-    chosen = (
-        texts.join(judged, key).groupBy("_hash").agg(F.min(key).alias(key), F.max("_toxic").alias("_toxic"))
-        .orderBy("_hash").limit(fit_documents)
-    )
-    # At most fit_documents rows of a key and two numbers: small enough for every task.
-    found = texts.join(F.broadcast(chosen), [key, "_hash"])
-    labelled = found.dropDuplicates(["_hash"]).select("_text", "_toxic").cache()
+    chosen = texts.join(judged, key).groupBy("_hash").agg(F.min(key).alias(key), F.max("_toxic").alias("_toxic"))
+    chosen = written(chosen, "labelled-keys")
+    # Only labelled texts are worth a shuffle.
+    found = marked(texts, key, chosen, "_likely").where("_likely").join(chosen, [key, "_hash"])
+    labelled = written(found.dropDuplicates([key, "_hash"]).select("_text", "_toxic"), "labelled-texts")
     terms = learn_terms(labelled, "_text", "_toxic")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +146,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             columns = [pa.array(values[:, i]) for i in range(len(FEATURES))]
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], names=[*FEATURES, "_toxic"])
 
-    schema = schema_of(labelled, *(f"{name} double" for name in FEATURES), "_toxic")
-    rows = np.array([tuple(r) for r in labelled.mapInArrow(measure, schema).collect()], dtype=float)
-    labelled.unpersist()
-    rows = rows.reshape(-1, len(FEATURES) + 1)
-    return ToxicityModel(terms, tuple(fit(rows[:, :-1], rows[:, -1]).tolist()) if len(rows) else (-5.0, 0.0, 0.0, 0.0))
+    measured = labelled.mapInArrow(measure, schema_of(labelled, *(f"{name} double" for name in FEATURES), "_toxic"))
+    # Most documents hold no term, so few rows differ.
+    rows = written(measured.groupBy(*FEATURES, "_toxic").agg(F.count("*").alias("_count")), "toxicity-features")
+    return ToxicityModel(terms, fit(rows, "_toxic", "_count"))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

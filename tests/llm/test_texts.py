@@ -76,6 +76,13 @@ def test_copies_of_a_toxic_text_leave_all_terms_in_the_lexicon(spark):
     assert set(model.terms) == set(terms)
 
 
+def test_terms_are_learnt_from_all_labelled_documents(spark):
+    # Made-up abusive terms, each in 15 of 40,000 texts.
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('text ', id, if(id < 300, concat(' wort', char(97 + id % 20)), ' all')) AS text")
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id < 300) AS toxic"))
+    assert model.terms == tuple(f"wort{c}" for c in "abcdefghijklmnopqrst")
+
+
 @pytest.mark.parametrize("width, numerator", [(3, 90), (5, 80)])
 def test_near_copies_match_brute_force(spark, monkeypatch, width, numerator):
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", 16)  # groups span several blocks
@@ -117,6 +124,15 @@ def test_frequent_ngrams_are_counted_in_all_documents(spark):
     assert not any(found("own1 word1 here1") + found("own30 word30 here30"))
 
 
+def test_frequent_ngrams_exceed_the_average_of_all_counters(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "COUNTERS", 64)
+    monkeypatch.setattr(shingle_join, "COUNTER_BLOCKS", 8)
+    # One word for each counter of the first block, all in every text.
+    words = {int(shingle_join.shingles(f"w{i}", 1)[0]) % 64: f"w{i}" for i in range(2000)}
+    docs = spark.range(50).selectExpr(f"'{' '.join(words[i] for i in range(8))}' AS text")
+    assert np.flatnonzero(shingle_join.frequent_shingles(docs, 1)).tolist() == list(range(8))
+
+
 def test_sets_emit_no_more_keys_than_linked_ones_may_miss():
     rng = np.random.default_rng(3)
     none, threshold = np.zeros(shingle_join.COUNTERS, bool), shingle_join.Threshold(8, 10)
